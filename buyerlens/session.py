@@ -58,3 +58,14 @@ def output_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/buyerlens"
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared checkpoint folder and return the reloaded frame.
+
+    Used before a frame is read by several jobs (counting, sampling, ranking),
+    so the pipeline behind it runs once and a lost executor is recovered from
+    the checkpoint files rather than by re-reading the raw tables.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

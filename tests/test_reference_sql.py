@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from buyerlens.plans import ingest, trends
+from buyerlens.plans import churn, ingest, ltv, products, returning, rfm, trends
 from conftest import assert_same_rows, data_dir
 
 # name: (job, reference SQL, output schema, double columns)
@@ -42,6 +42,104 @@ CASES = {
         "month_of_year date, total_revenue decimal(38,6), prev_revenue decimal(38,6), "
         "revenue_growth double, total_number_of_customers bigint, prev_customers bigint, "
         "customer_growth double", ()),
+    "customer_ltv": (ltv.customer_ltv, ltv.CUSTOMER_LTV_SQL, "customerkey bigint, total_ltv decimal(38,6)", ()),
+    "ltv_quartiles": (ltv.ltv_quartiles, ltv.LTV_QUARTILES_SQL, "q1 decimal(38,8), q3 decimal(38,8)", ()),
+    "ltv_tiers": (ltv.ltv_tiers, ltv.LTV_TIERS_SQL,
+                  "customerkey bigint, total_ltv decimal(38,6), customer_segment string", ()),
+    "ltv_tier_summary": (
+        ltv.ltv_tier_summary, ltv.LTV_TIER_SUMMARY_SQL,
+        "customer_segment string, total_ltv decimal(38,6), ltv_percentage double, customer_count bigint, "
+        "avg_ltv double", ()),
+    "ltv_tier_by_cohort": (
+        ltv.ltv_tier_by_cohort, ltv.LTV_TIER_BY_COHORT_SQL,
+        "cohort_year int, customer_segment string, customers bigint, total_ltv decimal(38,6), "
+        "share_of_cohort double", ()),
+    "ltv_deciles": (
+        ltv.ltv_deciles, ltv.LTV_DECILES_SQL,
+        "decile int, customers bigint, min_ltv decimal(38,6), max_ltv decimal(38,6), total_ltv decimal(38,6)", ()),
+    "top_customers_by_ltv": (
+        ltv.top_customers_by_ltv, ltv.TOP_CUSTOMERS_BY_LTV_SQL,
+        "rank int, customerkey bigint, total_ltv decimal(38,6), countryfull string", ()),
+    "revenue_concentration": (
+        ltv.revenue_concentration, ltv.REVENUE_CONCENTRATION_SQL,
+        "top_pct int, customers bigint, top_revenue decimal(38,6), revenue_share double", ()),
+    "age_band_revenue": (
+        ltv.age_band_revenue, ltv.AGE_BAND_REVENUE_SQL,
+        "age_band string, customers bigint, revenue decimal(38,6), avg_ltv double", ()),
+    "last_purchase": (
+        churn.last_purchase, churn.LAST_PURCHASE_SQL,
+        "customerkey bigint, last_purchase_date date, first_purchase_date date, cohort_year int", ()),
+    "churn_status": (
+        churn.churn_status, churn.CHURN_STATUS_SQL,
+        "customerkey bigint, last_purchase_date date, cohort_year int, customer_status string", ()),
+    "churn_by_cohort": (
+        churn.churn_by_cohort, churn.CHURN_BY_COHORT_SQL,
+        "cohort_year int, customer_status string, num_customers bigint, total_customers bigint, "
+        "cohort_percentage decimal(5,2)", ()),
+    "churn_by_country": (
+        churn.churn_by_country, churn.CHURN_BY_COUNTRY_SQL,
+        "country string, customer_status string, customers bigint, total bigint, share double", ()),
+    "churn_rate_monthly_series": (
+        churn.churn_rate_monthly_series, churn.CHURN_RATE_MONTHLY_SERIES_SQL,
+        "as_of date, eligible bigint, churned bigint, churn_rate double", ()),
+    "rfm_metrics": (
+        rfm.rfm_metrics, rfm.RFM_METRICS_SQL,
+        "customerkey bigint, last_purchase_date date, days_since_last_purchase int, frequency bigint, "
+        "monetary decimal(38,6)", ()),
+    "rfm_scores": (
+        rfm.rfm_scores, rfm.RFM_SCORES_SQL,
+        "customerkey bigint, last_purchase_date date, days_since_last_purchase int, frequency bigint, "
+        "monetary decimal(38,2), r_score int, f_score int, m_score int", ()),
+    "rfm_segments": (
+        rfm.rfm_segments, rfm.RFM_SEGMENTS_SQL,
+        "customerkey bigint, last_purchase_date date, days_since_last_purchase int, frequency bigint, "
+        "monetary decimal(38,2), r_score int, f_score int, m_score int, rfm_avg decimal(4,2), segment string", ()),
+    "rfm_segment_summary": (
+        rfm.rfm_segment_summary, rfm.RFM_SEGMENT_SUMMARY_SQL,
+        "segment string, customer_count bigint, pct_of_customers decimal(4,1), total_revenue decimal(38,0), "
+        "avg_ltv decimal(38,0), avg_days_since_purchase decimal(10,0), avg_purchase_frequency decimal(10,1)", ()),
+    "rfm_score_grid": (
+        rfm.rfm_score_grid, rfm.RFM_SCORE_GRID_SQL,
+        "r_score int, f_score int, m_score int, customers bigint, revenue decimal(38,2), segment string", ()),
+    "rfm_segment_by_country": (
+        rfm.rfm_segment_by_country, rfm.RFM_SEGMENT_BY_COUNTRY_SQL,
+        "country string, segment string, customers bigint, revenue decimal(38,2)", ()),
+    "line_economics": (
+        products.line_economics, products.LINE_ECONOMICS_SQL,
+        "orderkey bigint, linenumber int, categoryname string, customerkey bigint, line_revenue decimal(38,6), "
+        "line_cost decimal(38,6), line_margin double", ()),
+    "category_profitability": (
+        products.category_profitability, products.CATEGORY_PROFITABILITY_SQL,
+        "categoryname string, unique_customers bigint, total_revenue decimal(38,0), pct_of_revenue decimal(4,1), "
+        "gross_profit decimal(38,0), avg_margin_pct decimal(10,1), revenue_per_customer decimal(38,0)", ()),
+    "subcategory_profitability": (
+        products.subcategory_profitability, products.SUBCATEGORY_PROFITABILITY_SQL,
+        "categoryname string, subcategoryname string, unique_customers bigint, total_revenue decimal(38,0), "
+        "pct_of_revenue decimal(4,1), gross_profit decimal(38,0), avg_margin_pct decimal(10,1), "
+        "revenue_per_customer decimal(38,0)", ()),
+    "category_monthly_profit": (
+        products.category_monthly_profit, products.CATEGORY_MONTHLY_PROFIT_SQL,
+        "month date, categoryname string, revenue decimal(38,6), gross_profit decimal(38,6), margin_pct double", ()),
+    "top_products_per_category": (
+        products.top_products_per_category, products.TOP_PRODUCTS_PER_CATEGORY_SQL,
+        "categoryname string, rank int, productkey bigint, revenue decimal(38,6), units bigint", ()),
+    "category_cross_purchase": (
+        products.category_cross_purchase, products.CATEGORY_CROSS_PURCHASE_SQL,
+        "category_a string, category_b string, both_customers bigint, customers_a bigint, customers_b bigint, "
+        "lift double", ()),
+    "customer_primary_category": (
+        products.customer_primary_category, products.CUSTOMER_PRIMARY_CATEGORY_SQL,
+        "customerkey bigint, primary_category string, category_revenue decimal(38,6), share double, "
+        "categories bigint", ()),
+    "purchase_types": (
+        returning.purchase_types, returning.PURCHASE_TYPES_SQL,
+        "customerkey bigint, orderdate date, order_month date, total_net_revenue decimal(38,6), "
+        "customer_type string", ()),
+    "new_vs_returning_monthly": (
+        returning.new_vs_returning_monthly, returning.NEW_VS_RETURNING_MONTHLY_SQL,
+        "month date, new_customers bigint, returning_customers bigint, total_customers bigint, "
+        "returning_pct decimal(4,1), new_revenue decimal(38,0), returning_revenue decimal(38,0), "
+        "total_revenue decimal(38,0)", ()),
 }
 
 
