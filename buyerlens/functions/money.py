@@ -41,12 +41,23 @@ def div_round(num: Column, den: Column, places: int) -> Column:
     return scaled.cast(DecimalType(38, places))
 
 
+_FAST_LIMIT = Decimal(10) ** 14
+
+
 def converted(amount: Column, quantity: Column, rate: Column) -> Column:
     """``quantity x amount / rate`` in US dollars, rounded half away from zero to 6 places.
 
-    ``rate`` is local currency units per US dollar, so amounts are divided by it.
+    ``rate`` (a ``decimal(12,6)``, local currency units per US dollar) divides
+    the amount.  Fast exact path: with the local amount as ``decimal(20,6)``
+    Spark keeps 18 decimals of the quotient.  The exact quotient is a multiple
+    of ``1e-6 / E`` with ``E = rate x 1e6 < 1e12``, so it is never within
+    ``1e-18`` of a 6-decimal rounding tie without sitting on it, and a single
+    ``round`` gives the exact result.  Amounts of 1e14 or more use the
+    remainder method of :func:`div_round`.
     """
-    return div_round(quantity.cast(DecimalType(10, 0)) * amount, rate, 6)
+    local = quantity.cast(DecimalType(10, 0)) * amount
+    fast = F.round(local.cast(DecimalType(20, 6)) / rate.cast(DecimalType(12, 6)), 6).cast(USD)
+    return F.when(F.abs(local) < F.lit(_FAST_LIMIT), fast).otherwise(div_round(local, rate, 6))
 
 
 def round_half_up(value: Column, places: int) -> Column:

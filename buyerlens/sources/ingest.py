@@ -38,8 +38,11 @@ def latest_copies(lines: DataFrame) -> DataFrame:
     """One row per ``(orderkey, linenumber)``: the copy with the latest ``loaded_at``.
 
     Copies with equal ``loaded_at`` are identical, so which of them survives
-    does not matter.  The window shuffles on the line key, which is nearly
-    unique (a few copies per line at most), so no task sees a skewed group.
+    does not matter.  The ``row_number() = 1`` filter lets Spark add a partial
+    group limit before the shuffle: every map task keeps only its newest copy
+    of each line, so even a line delivered millions of times reaches the
+    shuffle as one row per map task, never as one oversized group.  Only the
+    columns a caller reads flow through the window, so the scan stays pruned.
     """
     newest_first = Window.partitionBy(*LINE_KEY).orderBy(F.col("loaded_at").desc())
     return (lines.withColumn("_copy", F.row_number().over(newest_first))
