@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from buyerlens.plans import churn, ingest, ltv, products, returning, rfm, trends
+from buyerlens.plans import (
+    audits, churn, cohort_reports, ingest, ltv, products, returning, rfm, sales_mix, trends,
+)
 from conftest import assert_same_rows, data_dir
 
 # name: (job, reference SQL, output schema, double columns)
@@ -140,6 +142,71 @@ CASES = {
         "month date, new_customers bigint, returning_customers bigint, total_customers bigint, "
         "returning_pct decimal(4,1), new_revenue decimal(38,0), returning_revenue decimal(38,0), "
         "total_revenue decimal(38,0)", ()),
+    "cohort_retention_matrix": (
+        cohort_reports.cohort_retention_matrix, cohort_reports.COHORT_RETENTION_MATRIX_SQL,
+        "cohort_month date, month_offset int, active_customers bigint, cohort_size bigint, retention double", ()),
+    "cohort_revenue_by_order_year": (
+        cohort_reports.cohort_revenue_by_order_year, cohort_reports.COHORT_REVENUE_BY_ORDER_YEAR_SQL,
+        "cohort_year int, order_year int, customers bigint, revenue decimal(38,6)", ()),
+    "cohort_cumulative_ltv": (
+        cohort_reports.cohort_cumulative_ltv, cohort_reports.COHORT_CUMULATIVE_LTV_SQL,
+        "cohort_month date, month_offset int, cohort_size bigint, cumulative_revenue decimal(38,6), "
+        "revenue_per_customer double", ()),
+    "repeat_purchase_rate_by_cohort": (
+        cohort_reports.repeat_purchase_rate_by_cohort, cohort_reports.REPEAT_PURCHASE_RATE_BY_COHORT_SQL,
+        "cohort_year int, customers bigint, repeat_customers bigint, repeat_rate double", ()),
+    "second_purchase_gap": (
+        cohort_reports.second_purchase_gap, cohort_reports.SECOND_PURCHASE_GAP_SQL,
+        "customerkey bigint, cohort_year int, first_purchase_date date, second_purchase_date date, gap_days int", ()),
+    "interpurchase_gap_stats": (
+        cohort_reports.interpurchase_gap_stats, cohort_reports.INTERPURCHASE_GAP_STATS_SQL,
+        "customerkey bigint, purchase_days bigint, mean_gap_days double, max_gap_days int", ()),
+    "reactivations_monthly": (
+        cohort_reports.reactivations_monthly, cohort_reports.REACTIVATIONS_MONTHLY_SQL,
+        "month date, reactivated_customers bigint, reactivation_days bigint, reactivation_revenue decimal(38,6)", ()),
+    "revenue_by_country_month": (
+        cohort_reports.revenue_by_country_month, cohort_reports.REVENUE_BY_COUNTRY_MONTH_SQL,
+        "month date, country string, customers bigint, revenue decimal(38,6)", ()),
+    "new_customers_by_country_month": (
+        cohort_reports.new_customers_by_country_month, cohort_reports.NEW_CUSTOMERS_BY_COUNTRY_MONTH_SQL,
+        "first_month date, country string, new_customers bigint, first_month_revenue decimal(38,6)", ()),
+    "revenue_by_currency_month": (
+        sales_mix.revenue_by_currency_month, sales_mix.REVENUE_BY_CURRENCY_MONTH_SQL,
+        "order_month date, currencycode string, lines bigint, local_revenue decimal(38,6), "
+        "usd_revenue decimal(38,6)", ()),
+    "monthly_orders_aov": (
+        sales_mix.monthly_orders_aov, sales_mix.MONTHLY_ORDERS_AOV_SQL,
+        "order_month date, orders bigint, lines bigint, revenue decimal(38,6), avg_order_value double", ()),
+    "basket_size_distribution": (
+        sales_mix.basket_size_distribution, sales_mix.BASKET_SIZE_DISTRIBUTION_SQL,
+        "lines_in_order bigint, orders bigint, revenue decimal(38,6), units bigint", ()),
+    "store_channel_revenue": (
+        sales_mix.store_channel_revenue, sales_mix.STORE_CHANNEL_REVENUE_SQL,
+        "order_month date, channel string, customers bigint, orders bigint, revenue decimal(38,6)", ()),
+    "store_revenue_ranking": (
+        sales_mix.store_revenue_ranking, sales_mix.STORE_REVENUE_RANKING_SQL,
+        "storekey bigint, countryname string, revenue decimal(38,6), customers bigint, country_rank int", ()),
+    "late_arrival_profile": (
+        sales_mix.late_arrival_profile, sales_mix.LATE_ARRIVAL_PROFILE_SQL,
+        "order_month date, lines bigint, late_lines bigint, late_share double, max_delay_days int", ()),
+    "orphan_key_audit": (
+        audits.orphan_key_audit, audits.ORPHAN_KEY_AUDIT_SQL,
+        "dimension string, orphan_lines bigint, missing_keys bigint, orphan_revenue decimal(38,6)", ()),
+    "duplicate_line_audit": (
+        audits.duplicate_line_audit, audits.DUPLICATE_LINE_AUDIT_SQL,
+        "orderkey bigint, linenumber int, copies bigint, versions bigint, changed boolean", ()),
+    "fx_rate_fill": (
+        audits.fx_rate_fill, audits.FX_RATE_FILL_SQL,
+        "orderkey bigint, linenumber int, orderdate date, currencycode string, exchangerate decimal(12,6), "
+        "rate_source string, usd_amount decimal(38,6)", ()),
+    "fx_rate_mismatch_audit": (
+        audits.fx_rate_mismatch_audit, audits.FX_RATE_MISMATCH_AUDIT_SQL,
+        "orderkey bigint, linenumber int, orderdate date, currencycode string, exchangerate decimal(12,6), "
+        "table_rate decimal(12,6), rel_diff double", ()),
+    "shopper_dimension_clean": (
+        audits.shopper_dimension_clean, audits.SHOPPER_DIMENSION_CLEAN_SQL,
+        "customerkey bigint, givenname string, surname string, age int, countryfull string, country string, "
+        "email string", ()),
 }
 
 
