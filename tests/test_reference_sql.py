@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from buyerlens.plans import (
-    audits, churn, cohort_reports, ingest, ltv, products, returning, rfm, sales_mix, trends,
+    audits, churn, cohort_reports, ingest, ltv, products, returning, rfm, rfm_history, sales_mix, trends,
 )
 from conftest import assert_same_rows, data_dir
 
@@ -207,6 +207,17 @@ CASES = {
         audits.shopper_dimension_clean, audits.SHOPPER_DIMENSION_CLEAN_SQL,
         "customerkey bigint, givenname string, surname string, age int, countryfull string, country string, "
         "email string", ()),
+    "rfm_segment_migration": (
+        rfm_history.rfm_segment_migration, rfm_history.RFM_SEGMENT_MIGRATION_SQL,
+        "segment_a string, segment_b string, customers bigint", ()),
+    "rfm_quarterly_history": (
+        rfm_history.rfm_quarterly_history, rfm_history.RFM_QUARTERLY_HISTORY_SQL,
+        "quarter_end date, segment string, customers bigint, avg_monetary double", ()),
+    "customer_profile": (
+        rfm_history.customer_profile, rfm_history.CUSTOMER_PROFILE_SQL,
+        "customerkey bigint, countryfull string, age int, cohort_year int, first_purchase_date date, "
+        "last_purchase_date date, frequency bigint, monetary decimal(38,6), customer_segment string, "
+        "customer_status string, segment string", ()),
 }
 
 
