@@ -70,15 +70,24 @@ def with_usd_amounts(lines: DataFrame) -> DataFrame:
     })
 
 
-def current_lines(order_lines: DataFrame) -> DataFrame:
-    """The clean sales table: good current copies with normalised currency and USD amounts."""
-    current = latest_copies(order_lines)
+def clean_current(current: DataFrame) -> DataFrame:
+    """Good current copies with normalised currency and USD amounts."""
     good = current.where(reject_reason().isNull())
     good = good.withColumn("currencycode", normalise_currency(F.col("currencycode")))
     return with_usd_amounts(good).select(*CLEAN_COLUMNS)
 
 
+def reject_current(current: DataFrame) -> DataFrame:
+    """Bad current copies, as stored, with the reason for quarantine."""
+    flagged = current.withColumn("reason", reject_reason())
+    return flagged.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def current_lines(order_lines: DataFrame) -> DataFrame:
+    """The clean sales table: good current copies with normalised currency and USD amounts."""
+    return clean_current(latest_copies(order_lines))
+
+
 def rejected_lines(order_lines: DataFrame) -> DataFrame:
     """Current copies that are bad, as stored, with the reason for quarantine."""
-    current = latest_copies(order_lines).withColumn("reason", reject_reason())
-    return current.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return reject_current(latest_copies(order_lines))
