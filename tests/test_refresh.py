@@ -68,3 +68,11 @@ def test_refresh_resumes_after_stop(spark, tmp_path, monkeypatch):
     assert [r.rows for r in again.collect()] == [r.rows for r in resumed.collect()]
     other_day = refresh.nightly_refresh(spark, folder, str(tmp_path), day + dt.timedelta(days=1))
     assert _status(other_day) == [(s, refresh.WRITTEN) for s in STEPS]
+
+
+def test_run_folder_keeps_extracts_apart(spark, tmp_path):
+    day = dt.date(2024, 7, 1)
+    a = refresh.run_folder(spark, "/data/a", day, str(tmp_path))
+    assert a == refresh.run_folder(spark, "/data/a/", day, str(tmp_path))
+    assert a != refresh.run_folder(spark, "/data/b", day, str(tmp_path))
+    assert a.startswith(f"{tmp_path}/2024-07-01_")
