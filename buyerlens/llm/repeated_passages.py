@@ -68,6 +68,22 @@ def _sampled_suffixes(data: np.ndarray, stops: np.ndarray, length: int, rolling:
     return leads[places[new]], places[new], starts[new], starts[last]
 
 
+def _spread(leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys to count leads by, and what each suffix counts for.
+
+    A lead met several times in one piece is known to be repeated.  One suffix
+    tells the others of the corpus so, by counting twice; the rest get keys of
+    their own and count twice as well, so no lead gathers many rows in one task.
+    """
+    _, first, times = np.unique(leads, return_index=True, return_counts=True)
+    rest = np.ones(len(leads), bool)
+    rest[first] = False
+    weights = rest + 1
+    weights[first] = np.minimum(times, 2)
+    own = mixed(leads + np.arange(1, len(leads) + 1, dtype=np.uint64) * np.uint64(_BASE))
+    return np.where(rest, own, leads), weights
+
+
 def _suffixes(docs: DataFrame, length: int) -> DataFrame:
     """Sampled suffixes of each text; ``place`` packs the first string, the suffix and the last string."""
 
@@ -83,10 +99,12 @@ def _suffixes(docs: DataFrame, length: int) -> DataFrame:
                     own = text[first] if len(first) else np.zeros(0, np.int64)
                     begin = first + at - offsets[own]
                     packed = (begin << 16) | ((place - first) << 8) | (last - first)
-                    yield pa.RecordBatch.from_arrays([pa.array(lead.view(np.int64)), pa.array(ids[row:to][own]),
-                                                      pa.array(packed)], ["lead", "doc_id", "place"])
+                    key, weight = _spread(lead)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key.view(np.int64)), pa.array(weight.astype(np.int8)), pa.array(ids[row:to][own]),
+                         pa.array(packed)], ["lead", "weight", "doc_id", "place"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "lead long, doc_id long, place long")
+    return docs.select("doc_id", "text").mapInArrow(read, "lead long, weight byte, doc_id long, place long")
 
 
 def _contexts(marked: DataFrame, length: int) -> DataFrame:
@@ -219,7 +237,7 @@ def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     original = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     same = digests.join(original, "digest").withColumn("copy", F.expr(f"doc_id != first and n_bytes >= {length}"))
 
-    again = (_suffixes(texts, length).withColumn("n", F.count("*").over(Window.partitionBy("lead"))).where("n > 1")
+    again = (_suffixes(texts, length).withColumn("n", F.sum("weight").over(Window.partitionBy("lead"))).where("n > 1")
              .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
     again = stored(again.join(same.where("not copy").select("doc_id"), "doc_id"), "places")
     marked = stored(texts.join(again, "doc_id"), "marked")

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from buyerlens.llm.words import LETTERS_AND_DIGITS, text_words
 
-# Gain in nats below which a word's difference between groups counts as chance.
-LEAST_GAIN = 10.0
 _SHIFT = np.uint64(64 - 22)
 
 
@@ -40,7 +38,9 @@ def word_sets(docs: DataFrame, *keep: str) -> DataFrame:
 def telling_words(sets: list[np.ndarray], group: np.ndarray, groups: int, most: int) -> np.ndarray:
     """Sorted buckets whose share of documents differs most between groups, by mutual information.
 
-    Words whose difference may be chance are left out, so a small sample yields few words.
+    Words in fewer than three documents tell one text, not a group.  Of the
+    others, chance lets about one in exp(gain) reach a gain; the least gain
+    asked for lets in about the square root of their number.
     """
     every, column = np.unique(np.concatenate([*sets, np.zeros(0, np.uint32)]), return_inverse=True)
     of = np.repeat(group, [len(s) for s in sets])
@@ -49,7 +49,9 @@ def telling_words(sets: list[np.ndarray], group: np.ndarray, groups: int, most:
     total, n = seen.sum(axis=0), size.sum()
     gain = (seen * np.log(seen * n / (size * total)) + (size - seen) * np.log((size - seen) * n / (size * (n - total)))
             ).sum(axis=0)
-    return np.sort(every[np.argsort(-gain, kind="stable")[:min(most, int((gain >= LEAST_GAIN).sum()))]])
+    gain[total < 3] = 0
+    least = 0.5 * np.log(max(2, int((total >= 3).sum())))
+    return np.sort(every[np.argsort(-gain, kind="stable")[:min(most, int((gain >= least).sum()))]])
 
 
 def matrix(sets: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
