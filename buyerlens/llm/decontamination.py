@@ -53,7 +53,7 @@ def _blocks(benchmark: DataFrame, window: int) -> Iterator[Phrases]:
     blocks = math.ceil(size / BLOCK_BYTES)
     for k in range(blocks):
         part = (benchmark.where("text is not null").where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k)
-                .select("item_id", "text").toPandas())
+                .select(F.col("item_id").cast("string"), "text").toPandas())
         yield make_phrases(part["item_id"].tolist(), pa.array(part["text"], pa.string()), window)
 
 
@@ -110,8 +110,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     beyond ASCII, with A-Z lower-cased.  The documents are indexed shard by
     shard; a benchmark larger than one block is searched for block by block.
 
-    ``docs`` needs doc_id (unique) and text; null texts have no words.  Returns
-    one row per document: doc_id, n_words, spans (array of the hit words'
+    ``docs`` needs doc_id and text; null texts have no words, and repeated rows
+    of one doc_id give one.  Items without item_id are searched for but not
+    named.  Returns one row per document: doc_id, n_words, spans (array of the hit words'
     first number and the number after the last, merged) and items (sorted,
     distinct item_ids as strings).
     """
@@ -129,7 +130,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
                     sizes = np.bincount(phrases.phrase, minlength=len(phrases.words))
                     until = np.cumsum(sizes)
                     for d, p in np.unique(np.stack([doc, phrase]), axis=1).T:
-                        items[d].update(map(str, phrases.item[lines[until[p] - sizes[p]:until[p]]]))
+                        items[d].update(i for i in phrases.item[lines[until[p] - sizes[p]:until[p]]] if i is not None)
                     spans = []
                     for a, b in zip(words.first, words.first[1:]):
                         edge = np.flatnonzero(np.diff(np.concatenate([[0], hit[a:b], [0]])))

@@ -69,12 +69,12 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     documents of rate x tokens x posterior; projected-gradient least squares
     moves all rates from 1, none below 0, until these totals match ``targets``
     (shares of the present token total) to ``tolerance`` of that total.  The
-    gradient is scaled by the inverse curvature between domains.  Each step sums over all documents in Spark, and only one number per domain
-    returns.  Targets that no mixture of the documents can reach are met as
+    gradient is scaled by the inverse curvature between domains.  Each step sums
+    over all documents in Spark, and only one number per domain returns.  Targets that no mixture of the documents can reach are met as
     closely as the steps allow.
 
     ``docs`` needs doc_id (unique) and text.  Returns one row per document:
-    doc_id, n_tokens (words), posteriors (map by domain), rate, and copies (the
+    doc_id, n_tokens (words), posteriors (one field per domain), rate, and copies (the
     rate made whole by a hash of doc_id, right on average).
     """
     domains = sorted(targets)
@@ -101,6 +101,6 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
         if k % 20 == 19:
             state = stored(state, "rates")
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    named = F.map_from_arrays(F.array(*map(F.lit, domains)), "posteriors")
+    named = F.struct(*(x.alias(d) for x, d in zip(p, domains)))
     return state.select("doc_id", "n_tokens", named.alias("posteriors"), "rate",
                         F.floor(F.col("rate") + chance).alias("copies"))

@@ -225,22 +225,23 @@ def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     sorted within each partition and compared over the strings around them;
     equal leads never lie in two partitions.
 
-    ``docs`` needs doc_id (unique) and text; null counts as empty.  Returns one
-    row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed
+    ``docs`` needs doc_id and text; null counts as empty.  Rows without doc_id
+    are left out, and repeated rows of one doc_id count as one document.
+    Returns a row per row that counts: doc_id, n_bytes, n_removed, n_spans (maximal removed
     runs) and kept_sha256 (of the remaining bytes, concatenated).
     """
     if not LEAD_BYTES < length <= LEAD_BYTES + 255:
         raise ValueError(f"length must be {LEAD_BYTES + 1} to {LEAD_BYTES + 255} bytes")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     digests = stored(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
                                   F.sha2("text", 256).alias("digest")), "digests")
     original = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     same = digests.join(original, "digest").withColumn("copy", F.expr(f"doc_id != first and n_bytes >= {length}"))
 
     again = (_suffixes(texts, length).withColumn("n", F.sum("weight").over(Window.partitionBy("lead"))).where("n > 1")
-             .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+             .groupBy("doc_id").agg(F.array_distinct(F.collect_list("place")).alias("places")))
     again = stored(again.join(same.where("not copy").select("doc_id"), "doc_id"), "places")
-    marked = stored(texts.join(again, "doc_id"), "marked")
+    marked = stored(texts.join(again, "doc_id").dropDuplicates(["doc_id"]), "marked")
     contexts = stored(_contexts(marked.withColumn("text", F.col("text").cast("binary")), length), "contexts")
     ordered = (contexts.where("lead is not null").select("lead", "doc_id", "at", "start", "context")
                .repartitionByRange("lead").sortWithinPartitions("lead", "doc_id", "at"))

@@ -50,11 +50,11 @@ def leaked_secrets(docs: DataFrame, owner: str = "source", repository: str = "do
     owner.  A value of EXAMPLE_OWNERS owners or more is a widely copied
     example; a candidate of at most LIVE_OWNERS that no rule found is added.
 
-    ``docs`` needs doc_id (unique), text and the columns named by ``owner`` and
-    ``repository``; a null text counts as empty, and rows without an owner
-    share one.  Returns one row per document: doc_id, confirmed (the rules'
-    spans), spans (with those added) and live (``spans`` without copied
-    examples), each an array of (start, rank, stop, kind, owners, repositories)
+    ``docs`` needs doc_id, text and the columns named by ``owner`` and
+    ``repository``; a null text counts as empty, rows without an owner share
+    one, and repeated rows of one doc_id give equal rows.  Returns one row per
+    row of ``docs``: doc_id, confirmed (the rules' spans), spans (with those
+    added) and live (``spans`` without copied examples), each an array of (start, rank, stop, kind, owners, repositories)
     sorted by start and kind, in code points with ``stop`` exclusive.
     """
     text = F.coalesce("text", F.lit(""))
@@ -68,7 +68,7 @@ def leaked_secrets(docs: DataFrame, owner: str = "source", repository: str = "do
     ruled = F.exists("found", lambda b: (b["rank"] < 3) & (b["start"] < F.col("s.stop")) & (F.col("s.start") < b["stop"]))
     judged = (rows.withColumn("ruled", ruled).select("doc_id", "ruled", "s.*").join(counts, "secret")
               .where(f"rank < 3 or (not ruled and owners <= {LIVE_OWNERS})")
-              .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
+              .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
                   "start", "rank", "stop", "kind", "owners", "repositories"))).alias("spans")))
     none = F.array().cast(judged.schema["spans"].dataType)
     return found.select("doc_id").join(judged, "doc_id", "left").withColumn("spans", F.coalesce("spans", none)).select(
@@ -78,15 +78,18 @@ def leaked_secrets(docs: DataFrame, owner: str = "source", repository: str = "do
 
 def without_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The documents with every live secret in ``text`` masked; other texts, rows and columns stay as they are."""
-    live = leaked_secrets(docs).where("size(live) > 0").select("doc_id", F.col("live").alias("live_secrets"))
+    live = leaked_secrets(docs).where("size(live) > 0").select("doc_id", "live").dropDuplicates(["doc_id"])
+    text = F.col("row.text")
 
     def step(done: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"])
+        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
         return F.when(s["stop"] <= done["at"], done).otherwise(F.struct(
             s["stop"].alias("at"),
             F.when(s["start"] < done["at"], done["text"]).otherwise(F.concat(done["text"], gap, F.lit(mask))).alias("text")))
 
-    masked = F.aggregate("live_secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-                         lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    return docs.join(live, "doc_id", "left").withColumn(
-        "text", F.when(F.col("live_secrets").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+    masked = F.aggregate("live", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+                         lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    # In one struct, the documents' columns cannot clash with those that are joined.
+    return (docs.select("doc_id", F.struct("*").alias("row")).join(live, "doc_id", "left")
+            .select(F.col("row").withField("text", F.when(F.col("live").isNull(), text).otherwise(masked)).alias("row"))
+            .select("row.*"))

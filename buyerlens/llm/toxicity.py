@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from buyerlens.llm.word_features import linear_scores, matrix, sample_fraction, telling_words, word_sets
 
@@ -76,16 +77,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(words, weights, bias, prior)
 
 
+def _probability(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, to every row; a null or empty text has no words and gets the bias alone."""
 
     def score(batches):
         for batch in batches:
             for row, to, sums, _ in linear_scores(batch.column("text"), model.words, model.weights[:, None]):
-                values = 1 / (1 + np.exp(-np.clip(sums[:, 0] + model.bias, -500, 500)))
+                values = _probability(sums[:, 0] + model.bias)
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(row, to - row) for c in batch.columns), pa.array(values)],
                     [*batch.schema.names, "toxicity"])
 
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "toxicity"]
-    return docs.drop("toxicity").mapInArrow(score, ", ".join([*kinds, "toxicity double"]))
+    docs = docs.drop("toxicity")
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
+    """The rows whose text scores below ``least``, with all their columns as they are."""
+
+    def screen(batches):
+        for batch in batches:
+            for row, to, sums, _ in linear_scores(batch.column("text"), model.words, model.weights[:, None]):
+                yield batch.slice(row, to - row).filter(pa.array(_probability(sums[:, 0] + model.bias) < least))
+
+    return docs.mapInArrow(screen, docs.schema)

@@ -15,7 +15,7 @@ from buyerlens.llm.near_copies import near_copies
 from buyerlens.llm.queries import labelled_domains
 from buyerlens.llm.secrets import without_secrets
 from buyerlens.llm.storage import stored
-from buyerlens.llm.toxicity import fit_toxicity, score_toxicity
+from buyerlens.llm.toxicity import fit_toxicity, without_toxic
 
 # Shares of good and poor text in the corpus; toxic documents have left it by then.
 TARGETS = {"good": 0.85, "poor": 0.15}
@@ -24,13 +24,13 @@ TARGETS = {"good": 0.85, "poor": 0.15}
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where("toxicity < 0.5").select(*docs.columns)
+    return without_toxic(docs, fit_toxicity(docs, labels))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most of its five-word shingles."""
+    """Keep one document of each group that shares most of its five-word shingles, and one row of each doc_id."""
     kept = near_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Add the rate and the whole number of copies at which each document enters the corpus."""
     domains = labelled_domains(spark.read.parquet(f"{data_dir}/labels.parquet"))
     rates = mixing_rates(docs, domains.where("domain != 'toxic'"), TARGETS)
-    return docs.join(rates.select("doc_id", "n_tokens", "rate", "copies"), "doc_id")
+    added = rates.select("doc_id", "n_tokens", "rate", "copies").dropDuplicates(["doc_id"])
+    return docs.drop("n_tokens", "rate", "copies").join(added, "doc_id")
 
 
 STAGES = [
