@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.llm.storage import stored
@@ -41,14 +41,15 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def block_pairs(members: DataFrame, key: str, node: str, block_rows: int) -> DataFrame:
+def block_pairs(members: DataFrame, key: str, node: str, share: Column) -> DataFrame:
     """Deal each group's members out so that every two of them meet in some small group.
 
-    A group of m rows is cut into m / ``block_rows`` blocks, and each pair of
-    blocks (left <= right) becomes a group of its own, so a task holds at most
-    two blocks.  Adds the columns ``block``, ``left`` and ``right``.
+    ``share`` is the part of a block that a row fills.  A group is cut into as
+    many blocks as its rows fill, and each pair of blocks (left <= right) becomes
+    a group of its own, so a task holds about two blocks at most.  Adds
+    the columns ``block``, ``left`` and ``right``.
     """
-    sizes = members.groupBy(key).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    sizes = members.groupBy(key).agg(F.ceil(F.sum(share)).cast("int").alias("blocks"))
     dealt = members.join(sizes, key).withColumn("block", F.pmod(F.xxhash64(node), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return (dealt.withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))

@@ -17,9 +17,8 @@ from buyerlens.llm.words import NOT_BLANK, mixed, text_words
 # 26 bands of 5 coordinates: a pair at similarity 0.8 shares no band once in 28,000 times.
 BANDS, BAND_ROWS = 26, 5
 COORDINATES = BANDS * BAND_ROWS
-# Signatures of pairs at 0.8 agree in 104 of 130 coordinates, give or take 4.6; this lies five deviations below.
-LEAST_AGREEING = 80
-BLOCK_ROWS = 1000
+# Documents and shingles of a large bucket that are compared with one another at a time.
+BLOCK_ROWS, BLOCK_SHINGLES = 1000, 1_000_000
 
 
 def _shingles(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -68,27 +67,24 @@ def _band_keys(values: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, size: int) -> DataFrame:
-    """Per document the number of shingles, a digest of the set, band keys and a byte of each coordinate."""
+    """Per document the number of shingles, a digest of the set and band keys."""
 
     def sign(batches):
         for batch in batches:
             ids = batch.column(0)
             for row, to, words in text_words(batch.column(1), NOT_BLANK):
-                counts, digests, bands, bits = [], [], [], []
+                counts, digests, bands = [], [], []
                 for i in range(to - row):
                     s = _shingles(words.hashes[words.first[i]:words.first[i + 1]], size)
                     counts.append(len(s))
                     digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-                    values = signature(s) if len(s) else None
-                    bands.append(_band_keys(values) if len(s) else None)
-                    bits.append(values.astype(np.uint8).tobytes() if len(s) else None)
+                    bands.append(_band_keys(signature(s)) if len(s) else None)
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(row, to - row), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
-                    ["doc_id", "n_shingles", "set_digest", "bands", "bits"])
+                     pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_digest", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_digest binary, bands array<long>, bits binary")
+        sign, "doc_id long, n_shingles long, set_digest binary, bands array<long>")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -124,20 +120,33 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _across(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a bucket's block pair that lie in different components and whose signatures agree enough."""
-    group = group.sort_values("doc_id")
-    ids, label, block = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
-    bits = np.frombuffer(b"".join(group["bits"]), np.uint8).reshape(len(group), COORDINATES)
-    apart = group["left"].iloc[0] != group["right"].iloc[0]
-    found = []
-    for i in range(len(group) - 1):
-        near = (label[i + 1:] != label[i]) & (not apart or block[i + 1:] != block[i])
-        rest = np.flatnonzero(near) + i + 1
-        rest = rest[(bits[rest] == bits[i]).sum(axis=1) >= LEAST_AGREEING]
-        found.append(np.stack([np.full(len(rest), ids[i]), ids[rest]]))
-    a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-    return pd.DataFrame({"a": a, "b": b})
+def _joining_links(percent: int):
+    """Links that join components within one pair of a bucket's blocks, found on full sets."""
+
+    def join(group: pd.DataFrame) -> pd.DataFrame:
+        ids, label, block = (group[c].to_numpy(copy=True) for c in ("doc_id", "component", "block"))
+        apart = group["left"].iloc[0] != group["right"].iloc[0]
+        sizes = group["shingles"].str.len().to_numpy() // 8
+        first = np.cumsum(sizes) - sizes
+        every, number = np.unique(np.frombuffer(b"".join(group["shingles"]), np.uint64), return_inverse=True)
+        found = []
+        for i in range(len(group) - 1):
+            near = (label != label[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
+            near[:i] = False
+            if apart:
+                near &= block != block[i]
+            if not near.any():
+                continue
+            own = np.zeros(len(every), bool)
+            own[number[first[i]:first[i] + sizes[i]]] = True
+            both = np.add.reduceat(own[number], first, dtype=np.int64)
+            for j in np.flatnonzero(near & (100 * both >= percent * (sizes + sizes[i] - both))):
+                if label[j] != label[i]:
+                    found.append((ids[i], ids[j]))
+                    label[label == label[j]] = label[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return join
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -146,9 +155,10 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     Words are separated by blanks and compared with A-Z lower-cased.  Documents
     with equal sets are one node from the start.  Nodes sharing a band of their
     signatures are candidates: each is first compared with the bucket's
-    smallest document; where that leaves a bucket in several components, every
-    pair across them whose signatures agree is compared too.  Links are
-    confirmed on full sets, and no bucket is capped.
+    smallest document; where that leaves a bucket in several components, all
+    pairs across them are compared too, and one link for each two components
+    that they join is returned.  Links are confirmed on full sets, and no bucket
+    is capped.
 
     ``docs`` needs doc_id (unique) and text; other columns are ignored.  A null
     or blank text has no shingles and links with nothing; one with fewer words
@@ -159,8 +169,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     signed = stored(_signed(docs, shingle_words), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node"))
     nodes = signed.join(classes, (F.col("doc_id") == F.col("node"))
-                        & (signed.set_digest == classes.set_digest)).select("doc_id", "bands", "bits")
-    buckets = nodes.select("doc_id", F.explode("bands").alias("band"))
+                        & (signed.set_digest == classes.set_digest)).select("doc_id", "n_shingles", "bands")
+    buckets = nodes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     hubs = buckets.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(hubs, "band"), "buckets")
 
@@ -171,12 +181,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 
     labels = components(links)
     larger = members.where("n > 2").join(labels, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     split = larger.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    larger = larger.join(split, "band", "left_semi").join(nodes.select("doc_id", "bits"), "doc_id")
-    across = (block_pairs(larger, "band", "doc_id", BLOCK_ROWS).groupBy("band", "left", "right")
-              .applyInPandas(_across, "a long, b long").distinct())
-    labels = components(links.unionByName(_confirmed(across, sets, percent)))
+    larger = larger.join(split, "band", "left_semi")
+    share = F.lit(1 / BLOCK_ROWS) + F.col("n_shingles") / BLOCK_SHINGLES
+    across = (block_pairs(larger, "band", "doc_id", share).join(sets, "doc_id").groupBy("band", "left", "right")
+              .applyInPandas(_joining_links(percent), "a long, b long"))
+    labels = components(links.unionByName(across))
 
     return (signed.select("doc_id", "n_shingles", "set_digest").join(classes, "set_digest", "left")
             .withColumn("node", F.coalesce("node", "doc_id"))
