@@ -51,7 +51,8 @@ def ltv_tiers(ltv: DataFrame, q1: Decimal | None, q3: Decimal | None) -> DataFra
     """Each customer's LTV tier against the given quartiles."""
     lo = F.lit(q1).cast(QUARTILE)
     hi = F.lit(q3).cast(QUARTILE)
-    return ltv.select("customerkey", "total_ltv", tier(F.col("total_ltv"), lo, hi).alias("customer_segment"))
+    # Compared with as many decimals as the quartiles have, which a mixed comparison would round away.
+    return ltv.select("customerkey", "total_ltv", tier(F.col("total_ltv").cast(QUARTILE), lo, hi).alias("customer_segment"))
 
 
 def ltv_tier_summary(tiers: DataFrame) -> DataFrame:

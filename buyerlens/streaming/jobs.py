@@ -1,29 +1,24 @@
 """Structured Streaming jobs over a stream of order-line copies.
 
 Each job reads copies with ``readStream`` (declared schema, file source) and
-hands every micro-batch to a ``foreachBatch`` sink.  The sink first merges
-the batch into a :class:`~buyerlens.streaming.store.LineStore` of current
-copies, then recomputes only the slices of its result that the batch can
-have changed (months, customer buckets, days) from the store.  Results are
-recomputed rather than incremented, so a batch replayed after a restart
-yields the same tables; Spark's checkpoint (offsets and commits) makes a
-restart resume at the first uncommitted batch, neither skipping nor
-repeating a copy.
-
-Results become final when the stream has been read to the end; after any
-batch they equal the batch job over all copies seen so far.
+hands every micro-batch to a ``foreachBatch`` sink.  The sink appends the batch
+to a log of copies, then recomputes only the parts of its result that the batch
+can have changed (months, customers, days) and appends them to a log of
+results.  Both logs are partitioned by batch, so a batch repeated after a stop
+replaces what its first attempt left, and Spark's checkpoint makes a restart
+resume at the first uncommitted batch.
+
+After any batch, results equal the batch job over all copies seen so far.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
-)
 
 from buyerlens.functions.dates import month_start, utc_midnight_micros
 from buyerlens.functions.money import converted
@@ -31,19 +26,19 @@ from buyerlens.operators.cohorts import customer_days
 from buyerlens.operators.returning import new_vs_returning, purchase_types
 from buyerlens.operators.trends import monthly_trends
 from buyerlens.session import materialize
-from buyerlens.sources.ingest import CLEAN_COLUMNS, REJECT_COLUMNS, clean_current, normalise_currency, reject_current
-from buyerlens.sources.schemas import ORDER_LINES, USD
-from buyerlens.streaming.store import BUCKET, DEFAULT_BUCKETS, LineStore, bucket_of, overwrite_partitions, \
-    read_or_empty, with_schema
+from buyerlens.sources.ingest import clean_current, normalise_currency, reject_current
+from buyerlens.sources.schemas import ORDER_LINES
+from buyerlens.streaming.log import BatchLog, LineLog, ResultLog
 
 ON_TIME_DAYS = 8
 
 
-def line_copy_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of order-line copies landing as Parquet files in ``source_dir``."""
-    return (spark.readStream.schema(ORDER_LINES)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def line_copy_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of order-line copies landing as Parquet files in ``source_dir``; by default all that wait form one batch."""
+    reader = spark.readStream.schema(ORDER_LINES)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
@@ -57,110 +52,83 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
 
 
 def _distinct_values(df: DataFrame, column) -> list:
-    """Distinct non-null values of a bounded column (months, days, buckets)."""
+    """Distinct non-null values of a bounded column (months, days)."""
     return [r[0] for r in df.select(column.alias("v")).where(F.col("v").isNotNull()).distinct().collect()]
 
 
-def _merge_small(spark: SparkSession, path: str, schema: StructType, fresh: DataFrame,
-                 key: str, replaced: list) -> None:
-    """Replace the rows of ``replaced`` key values in a small result table by ``fresh``."""
-    kept = read_or_empty(spark, path, schema).where(~F.col(key).isin(replaced))
-    merged = materialize(kept.unionByName(fresh.select(*schema.fieldNames())))
-    merged.write.mode("overwrite").parquet(path)
+def _in_months(months: list[dt.date]) -> Callable[[DataFrame], DataFrame]:
+    condition = F.lit(False)
+    for m in months:
+        condition = condition | F.col("orderdate").between(F.lit(m), F.last_day(F.lit(m)))
+    return lambda lines: lines.where(condition)
+
+
+def _of_customers(customers: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    return lambda lines: lines.join(customers, "customerkey", "left_semi")
+
+
+def _customers(lines: DataFrame) -> DataFrame:
+    return materialize(lines.select("customerkey").where("customerkey is not null").distinct())
+
+
+def _frame(spark: SparkSession, values: list, column: str) -> DataFrame:
+    return spark.createDataFrame([(v,) for v in values], f"{column} date")
 
 
 class IngestSink:
-    """Keeps the clean sales table and the quarantine current, bucketed by line key."""
+    """Keeps the clean sales table and the quarantine current."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.store = LineStore(spark, f"{self.root}/current_copies", buckets)
-        self.sales_path = f"{self.root}/sales"
-        self.rejects_path = f"{self.root}/sales_rejects"
+        self.lines = LineLog(spark, f"{self.root}/line_copies")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(self.store.upsert(batch))
-
-    def apply(self, changes) -> None:
-        content = changes.content
-        overwrite_partitions(clean_current(content).withColumn(BUCKET, bucket_of(
-            "orderkey", "linenumber", buckets=self.store.buckets)), self.sales_path, BUCKET, changes.buckets)
-        overwrite_partitions(reject_current(content).withColumn(BUCKET, bucket_of(
-            "orderkey", "linenumber", buckets=self.store.buckets)), self.rejects_path, BUCKET, changes.buckets)
+        self.lines.add(batch, batch_id)
 
     def sales(self) -> DataFrame:
-        schema = StructType([*ORDER_LINES.fields, StructField("usd_amount", USD), StructField("usd_cost", USD)])
-        return (read_or_empty(self.spark, self.sales_path, with_schema(schema, BUCKET))
-                .where(F.col("orderkey").isNotNull()).select(*CLEAN_COLUMNS))
+        return clean_current(self.lines.current())
 
     def rejects(self) -> DataFrame:
-        schema = StructType([ORDER_LINES[c] for c in REJECT_COLUMNS if c != "reason"]
-                            + [StructField("reason", StringType())])
-        return (read_or_empty(self.spark, self.rejects_path, with_schema(schema, BUCKET))
-                .where(F.col("orderkey").isNotNull()).select(*REJECT_COLUMNS))
-
-
-def _months_touched(changes) -> list:
-    both = changes.before.select("orderdate").unionByName(changes.after.select("orderdate"))
-    return _distinct_values(both, month_start(F.col("orderdate")))
-
-
-def _in_months(months: list):
-    cond = F.lit(False)
-    for m in months:
-        cond = cond | F.col("orderdate").between(F.lit(m), F.last_day(F.lit(m)))
-    return cond
+        return reject_current(self.lines.current())
 
 
 class MonthlyRevenueSink(IngestSink):
     """Keeps monthly revenue, distinct customers and revenue per customer current."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, root, buckets)
-        self.result_path = f"{self.root}/monthly_revenue"
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.months = ResultLog(
+            spark, f"{self.root}/monthly_revenue",
+            "month_of_year date, total_revenue decimal(38,6), total_number_of_customers bigint, "
+            "avg_revenue_per_customer double", "month_of_year")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.store.upsert(batch)
-        self.apply(changes)
-        months = _months_touched(changes)
-        if not months:
-            return
-        lines = self.sales().where(_in_months(months))
-        fresh = monthly_trends(customer_days(lines))
-        _merge_small(self.spark, self.result_path, fresh.schema, fresh, "month_of_year", months)
+        months = _distinct_values(self.lines.add(batch, batch_id), month_start(F.col("orderdate")))
+        lines = clean_current(self.lines.current(batch_id, _in_months(months)))
+        self.months.replace(_frame(self.spark, months, "month_of_year"), monthly_trends(customer_days(lines)), batch_id)
 
     def result(self) -> DataFrame:
-        schema = ("month_of_year date, total_revenue decimal(38,6), total_number_of_customers bigint, "
-                  "avg_revenue_per_customer double")
-        return self.spark.read.schema(schema).parquet(self.result_path)
+        return self.months.result()
 
 
 class CustomerLtvSink(IngestSink):
     """Upserts lifetime value and latest load time of every customer a batch touched."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, root, buckets)
-        self.ltv_path = f"{self.root}/customer_ltv"
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.customers = ResultLog(spark, f"{self.root}/customer_ltv",
+                                   "customerkey bigint, total_ltv decimal(38,6), last_loaded_at timestamp", "customerkey")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.store.upsert(batch)
-        self.apply(changes)
-        both = changes.before.select("customerkey").unionByName(changes.after.select("customerkey"))
-        touched = _distinct_values(both, bucket_of("customerkey", buckets=self.store.buckets))
-        if not touched:
-            return
-        lines = self.sales().where(bucket_of("customerkey", buckets=self.store.buckets).isin(touched))
+        touched = _customers(self.lines.add(batch, batch_id))
+        lines = clean_current(self.lines.current(batch_id, _of_customers(touched)))
         fresh = lines.groupBy("customerkey").agg(
             F.sum("usd_amount").alias("total_ltv"), F.max("loaded_at").alias("last_loaded_at"))
-        fresh = materialize(fresh.withColumn(BUCKET, bucket_of("customerkey", buckets=self.store.buckets)))
-        overwrite_partitions(fresh, self.ltv_path, BUCKET, touched)
+        self.customers.replace(touched, fresh, batch_id)
 
     def result(self) -> DataFrame:
-        schema = StructType([StructField("customerkey", LongType()), StructField("total_ltv", DecimalType(38, 6)),
-                             StructField("last_loaded_at", TimestampType()), StructField(BUCKET, IntegerType())])
-        return (read_or_empty(self.spark, self.ltv_path, schema).where(F.col("customerkey").isNotNull())
-                .select("customerkey", "total_ltv", "last_loaded_at"))
+        return self.customers.result()
 
 
 class NewVsReturningSink(IngestSink):
@@ -168,103 +136,72 @@ class NewVsReturningSink(IngestSink):
 
     A late line that becomes a customer's first purchase moves their first
     month: days in the old first month turn Returning and days in the new
-    one turn New.  Those two months are rewritten along with every month the
+    one turn New.  Those two months are replaced along with every month the
     batch's lines fall in.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, root, buckets)
-        self.firsts_path = f"{self.root}/first_purchase"
-        self.result_path = f"{self.root}/new_vs_returning"
-        self.firsts_schema = StructType([StructField("customerkey", LongType()),
-                                         StructField("first_purchase_date", ORDER_LINES["orderdate"].dataType),
-                                         StructField(BUCKET, IntegerType())])
-
-    def firsts(self) -> DataFrame:
-        return (read_or_empty(self.spark, self.firsts_path, self.firsts_schema)
-                .where(F.col("customerkey").isNotNull()).select("customerkey", "first_purchase_date"))
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.firsts = ResultLog(spark, f"{self.root}/first_purchase",
+                                "customerkey bigint, first_purchase_date date", "customerkey")
+        self.months = ResultLog(
+            spark, f"{self.root}/new_vs_returning",
+            "month date, new_customers bigint, returning_customers bigint, total_customers bigint, "
+            "returning_pct decimal(4,1), new_revenue decimal(38,0), returning_revenue decimal(38,0), "
+            "total_revenue decimal(38,0)", "month")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.store.upsert(batch)
-        self.apply(changes)
-        n = self.store.buckets
-        both = changes.before.select("customerkey").unionByName(changes.after.select("customerkey"))
-        touched = _distinct_values(both, bucket_of("customerkey", buckets=n))
-        if not touched:
-            return
-        old = materialize(self.firsts().where(bucket_of("customerkey", buckets=n).isin(touched)))
-        lines = self.sales().where(bucket_of("customerkey", buckets=n).isin(touched))
-        new = materialize(lines.groupBy("customerkey").agg(F.min("orderdate").alias("first_purchase_date"))
-                          .withColumn(BUCKET, bucket_of("customerkey", buckets=n)))
-        overwrite_partitions(new, self.firsts_path, BUCKET, touched)
-        moved = (old.alias("o").join(new.alias("n"), "customerkey", "full")
-                 .where(~F.col("o.first_purchase_date").eqNullSafe(F.col("n.first_purchase_date"))))
-        firsts_moved = (moved.select(F.col("o.first_purchase_date").alias("d"))
-                        .unionByName(moved.select(F.col("n.first_purchase_date").alias("d"))))
-        months = sorted(set(_months_touched(changes)) | set(_distinct_values(firsts_moved, month_start(F.col("d")))))
-        if not months:
-            return
-        days = customer_days(self.sales().where(_in_months(months)))
-        labelled = purchase_types(days.join(self.firsts(), "customerkey"))
-        fresh = new_vs_returning(labelled)
-        _merge_small(self.spark, self.result_path, fresh.schema, fresh, "month", months)
+        versions = materialize(self.lines.add(batch, batch_id))
+        touched = _customers(versions)
+        lines = clean_current(self.lines.current(batch_id, _of_customers(touched)))
+        self.firsts.replace(touched, lines.groupBy("customerkey").agg(F.min("orderdate").alias("first_purchase_date")),
+                            batch_id)
+        old, new = (_of_customers(touched)(self.firsts.result(through)) for through in (batch_id - 1, batch_id))
+        moved = old.exceptAll(new).unionByName(new.exceptAll(old))
+        months = _distinct_values(versions.select("orderdate").union(moved.select("first_purchase_date")),
+                                  month_start(F.col("orderdate")))
+        days = customer_days(clean_current(self.lines.current(batch_id, _in_months(months))))
+        fresh = new_vs_returning(purchase_types(days.join(self.firsts.result(batch_id), "customerkey")))
+        self.months.replace(_frame(self.spark, months, "month"), fresh, batch_id)
 
     def result(self) -> DataFrame:
-        schema = ("month date, new_customers bigint, returning_customers bigint, total_customers bigint, "
-                  "returning_pct decimal(4,1), new_revenue decimal(38,0), returning_revenue decimal(38,0), "
-                  "total_revenue decimal(38,0)")
-        return self.spark.read.schema(schema).parquet(self.result_path)
+        return self.months.result()
 
 
 class DailyCurrencySink:
     """Daily revenue per currency from copies loaded at most seven days after the order day.
 
     A copy is on time when it loads before 00:00 UTC of the order day plus
-    eight days; later copies are dropped to a side table and only counted.
-    Once eight days have passed no on-time copy of a day can arrive, so the
-    day's lines and revenue are final; its count of dropped copies can still
-    grow.
+    eight days; later copies go to a side table and are only counted, exact
+    repeats each.  Once eight days have passed no on-time copy of a day can
+    arrive, so its lines and revenue are final and never computed again; its
+    count of dropped copies can still grow.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.store = LineStore(spark, f"{self.root}/on_time_copies", buckets)
-        self.dropped_path = f"{self.root}/dropped_copies"
-        self.result_path = f"{self.root}/daily_currency_revenue"
-        self.dropped_schema = with_schema(ORDER_LINES, "_batch", LongType())
-
-    def dropped(self) -> DataFrame:
-        return read_or_empty(self.spark, self.dropped_path, self.dropped_schema).where(F.col("orderkey").isNotNull())
+        self.lines = LineLog(spark, f"{self.root}/on_time_copies")
+        self.dropped = BatchLog(spark, f"{self.root}/dropped_copies", ORDER_LINES)
+        self.days = ResultLog(spark, f"{self.root}/daily_currency_revenue",
+                              "orderdate date, currencycode string, lines bigint, usd_revenue decimal(38,6)", "orderdate")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.where(F.col("orderdate").isNotNull())
-        on_time = F.unix_micros(F.col("loaded_at")) < utc_midnight_micros(F.col("orderdate"), ON_TIME_DAYS)
-        late = materialize(dated.where(~on_time).withColumn("_batch", F.lit(batch_id).cast("long")))
-        # Partitioned by batch id: a replayed batch replaces its own dropped copies.
-        overwrite_partitions(late, self.dropped_path, "_batch", [batch_id])
-        changes = self.store.upsert(dated.where(on_time))
-        days = sorted(set(_distinct_values(changes.before.unionByName(changes.after), F.col("orderdate")))
-                      | set(_distinct_values(late, F.col("orderdate"))))
-        if not days:
-            return
-        current = self.store.read().where(F.col("orderdate").isin(days))
-        rate_ok = F.col("exchangerate") > 0
-        counted = (current.withColumn("currencycode", normalise_currency(F.col("currencycode")))
-                   .withColumn("usd", F.when(rate_ok, converted(F.col("netprice"), F.col("quantity"),
-                                                                F.col("exchangerate"))))
-                   .groupBy("orderdate", "currencycode")
-                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("usd").alias("usd_revenue")))
-        dropped = (self.dropped().where(F.col("orderdate").isin(days))
-                   .withColumn("currencycode", normalise_currency(F.col("currencycode")))
-                   .groupBy("orderdate", "currencycode").agg(F.count(F.lit(1)).alias("late_copies")))
-        fresh = (counted.join(dropped, ["orderdate", "currencycode"], "full")
-                 .select("orderdate", "currencycode",
-                         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-                         F.col("usd_revenue").cast(DecimalType(38, 6)).alias("usd_revenue"),
-                         F.coalesce("late_copies", F.lit(0)).cast("bigint").alias("late_copies")))
-        _merge_small(self.spark, self.result_path, fresh.schema, fresh, "orderdate", days)
+        on_time: Column = F.unix_micros(F.col("loaded_at")) < utc_midnight_micros(F.col("orderdate"), ON_TIME_DAYS)
+        self.dropped.write(dated.where(~on_time), batch_id)
+        days = _distinct_values(self.lines.add(dated.where(on_time), batch_id), F.col("orderdate"))
+        current = self.lines.current(batch_id, lambda lines: lines.where(F.col("orderdate").isin(days)))
+        usd = F.when(F.col("exchangerate") > 0,
+                     converted(F.col("netprice"), F.col("quantity"), F.col("exchangerate")))
+        fresh = (current.groupBy("orderdate", normalise_currency(F.col("currencycode")).alias("currencycode"))
+                 .agg(F.count(F.lit(1)).alias("lines"), F.sum(usd).cast("decimal(38,6)").alias("usd_revenue")))
+        self.days.replace(_frame(self.spark, days, "orderdate"), fresh, batch_id)
 
     def result(self) -> DataFrame:
-        schema = "orderdate date, currencycode string, lines bigint, usd_revenue decimal(38,6), late_copies bigint"
-        return self.spark.read.schema(schema).parquet(self.result_path)
+        dropped = (self.dropped.read()
+                   .groupBy("orderdate", normalise_currency(F.col("currencycode")).alias("currencycode"))
+                   .agg(F.count(F.lit(1)).alias("late_copies")))
+        return (self.days.result().join(dropped, ["orderdate", "currencycode"], "full")
+                .select("orderdate", "currencycode", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+                        "usd_revenue", F.coalesce("late_copies", F.lit(0)).cast("bigint").alias("late_copies")))

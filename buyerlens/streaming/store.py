@@ -1,29 +1,10 @@
-"""A key-bucketed Parquet store of the current copy of every order line.
-
-Micro-batches of line copies are merged into the store with "latest
-``loaded_at`` wins".  That merge is idempotent and order-independent, so a
-batch replayed after a restart (Structured Streaming re-runs the last
-uncommitted batch with the same id) leaves the store exactly as one run
-would, and batches may arrive in any order.
-
-The store is partitioned by a hash bucket of the line key.  A batch rewrites
-only the buckets its lines fall in, with dynamic partition overwrite; the
-merged buckets are checkpointed first, so the rewrite never reads the files
-it replaces and a lost executor recovers from the checkpoint.
-"""
+"""Bucketed Parquet tables of which single buckets are replaced."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-
-from buyerlens.session import materialize
-from buyerlens.sources.ingest import LINE_KEY, latest_copies
-from buyerlens.sources.schemas import ORDER_LINES
 
 BUCKET = "_bucket"
 # Choose the bucket count so one bucket of the store is about one file's
@@ -43,11 +24,6 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def with_schema(schema: StructType, name: str, dtype=IntegerType()) -> StructType:
-    """A copy of ``schema`` with one more field."""
-    return StructType([*schema.fields, StructField(name, dtype)])
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str, touched: list[int],
                          sort_col: str | None = None) -> None:
     """Replace exactly the ``touched`` partitions with the rows of ``df``.
@@ -64,43 +40,3 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str, touched:
         out = out.sortWithinPartitions(partition_col, sort_col)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
-
-
-@dataclass
-class Changes:
-    """Versions of the lines a batch touched: as stored before and after the merge."""
-
-    before: DataFrame
-    after: DataFrame
-    buckets: list[int]
-    content: DataFrame
-
-
-class LineStore:
-    """Current copy per ``(orderkey, linenumber)``, bucketed by the line key."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path
-        self.buckets = buckets
-        self.schema = with_schema(ORDER_LINES, BUCKET)
-
-    def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, self.schema).where(F.col("orderkey").isNotNull())
-
-    def upsert(self, copies: DataFrame) -> Changes:
-        """Merge a batch of copies; return the touched lines before and after the merge.
-
-        ``content`` is every stored line of the touched buckets after the merge.
-        """
-        incoming = latest_copies(copies.select(*ORDER_LINES.fieldNames())).withColumn(
-            BUCKET, bucket_of(*LINE_KEY, buckets=self.buckets))
-        incoming = materialize(incoming)
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
-        stored = self.read().where(F.col(BUCKET).isin(touched))
-        keys = incoming.select(*LINE_KEY)
-        before = materialize(stored.join(keys, LINE_KEY, "left_semi"))
-        merged = materialize(latest_copies(stored.unionByName(incoming)))
-        overwrite_partitions(merged, self.path, BUCKET, touched, "orderdate")
-        after = merged.join(keys, LINE_KEY, "left_semi")
-        return Changes(before=before, after=after, buckets=touched, content=merged)

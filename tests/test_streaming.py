@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from buyerlens.sources.ingest import current_lines
 from buyerlens.sources.schemas import ORDER_LINES
 from buyerlens.streaming import jobs
+from buyerlens.streaming.log import BatchLog
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
 
@@ -42,12 +44,12 @@ def _all_copies(spark):
 
 def test_ingest_stream_with_restart_equals_batch(spark, tmp_path):
     landing, root, ckpt = str(tmp_path / "landing"), str(tmp_path / "tables"), str(tmp_path / "ckpt")
-    sink = jobs.MonthlyRevenueSink(spark, root, buckets=4)
+    sink = jobs.MonthlyRevenueSink(spark, root)
     _land(spark, landing, 0)
     _land(spark, landing, 1)
-    jobs.run_to_end(jobs.line_copy_stream(spark, f"{landing}/*/*.parquet"), sink, ckpt)
+    jobs.run_to_end(jobs.line_copy_stream(spark, f"{landing}/*/*.parquet", 1), sink, ckpt)
     _land(spark, landing, 2)
-    jobs.run_to_end(jobs.line_copy_stream(spark, f"{landing}/*/*.parquet"), sink, ckpt)
+    jobs.run_to_end(jobs.line_copy_stream(spark, f"{landing}/*/*.parquet", 1), sink, ckpt)
     expected = current_lines(_all_copies(spark))
     assert sorted(sink.sales().collect()) == sorted(expected.collect())
     assert [(r.orderkey, r.reason) for r in sink.rejects().collect()] == [(2, "null customerkey")]
@@ -57,7 +59,7 @@ def test_ingest_stream_with_restart_equals_batch(spark, tmp_path):
 
 
 def test_replayed_batch_changes_nothing(spark, tmp_path):
-    sink = jobs.NewVsReturningSink(spark, str(tmp_path / "tables"), buckets=4)
+    sink = jobs.NewVsReturningSink(spark, str(tmp_path / "tables"))
     february = []
     for i, rows in enumerate(FILES):
         batch = spark.createDataFrame(rows, ORDER_LINES)
@@ -74,15 +76,15 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
 
 
 def test_customer_ltv_stream(spark, tmp_path):
-    sink = jobs.CustomerLtvSink(spark, str(tmp_path / "tables"), buckets=4)
+    sink = jobs.CustomerLtvSink(spark, str(tmp_path / "tables"))
     for i, rows in enumerate(FILES):
         sink(spark.createDataFrame(rows, ORDER_LINES), i)
-    got = {r.customerkey: r.total_ltv for r in sink.result().collect()}
-    assert got == {1: Decimal("21.6"), 2: Decimal("3.2"), 3: Decimal("5.6")}
+    got = {r.customerkey: (r.total_ltv, (r.last_loaded_at - T0).days) for r in sink.result().collect()}
+    assert got == {1: (Decimal("21.6"), 51), 2: (Decimal("3.2"), 41), 3: (Decimal("5.6"), 1)}
 
 
 def test_daily_currency_drops_late_copies(spark, tmp_path):
-    sink = jobs.DailyCurrencySink(spark, str(tmp_path / "tables"), buckets=4)
+    sink = jobs.DailyCurrencySink(spark, str(tmp_path / "tables"))
     for i, rows in enumerate(FILES):
         sink(spark.createDataFrame(rows, ORDER_LINES), i)
     got = {(r.orderdate, r.currencycode): (r.lines, r.late_copies) for r in sink.result().collect()}
@@ -93,3 +95,43 @@ def test_daily_currency_drops_late_copies(spark, tmp_path):
     assert got[(dt.date(2024, 2, 3), "EUR")] == (1, 1)
     total = sink.result().agg(F.sum("lines")).first()[0]
     assert total == 4
+
+
+class Stopped(Exception):
+    """A stop made up for the test."""
+
+
+@pytest.mark.parametrize("sink_class", [
+    jobs.IngestSink, jobs.MonthlyRevenueSink, jobs.CustomerLtvSink, jobs.NewVsReturningSink, jobs.DailyCurrencySink])
+def test_a_stop_after_any_write_changes_nothing(spark, tmp_path, monkeypatch, sink_class):
+    result = lambda sink: sorted((sink.sales() if sink_class is jobs.IngestSink else sink.result()).collect(), key=str)
+    plain = sink_class(spark, str(tmp_path / "plain"))
+    stopped = sink_class(spark, str(tmp_path / "stopped"))
+    write = BatchLog.write
+    # The last file's corrections take a line's order date and a customer's only line away.
+    last = [_copy(4, 0, 2, "2023-12-30", 1, "4", 60)[:2] + (None, None, 2) + _copy(4, 0, 2, "2023-12-30", 1, "4", 60)[5:],
+            _copy(3, 0, None, "2024-02-10", 1, "7", 61)]
+    for i, rows in enumerate([*FILES, last]):
+        batch = spark.createDataFrame(rows, ORDER_LINES)
+        plain(batch, i)
+        for stop_after in (1, 2, 3):
+            done = []
+
+            def counted(log, rows, batch_id):
+                write(log, rows, batch_id)
+                done.append(log)
+                if len(done) == stop_after:
+                    raise Stopped
+
+            monkeypatch.setattr(BatchLog, "write", counted)
+            try:
+                stopped(batch, i)
+            except Stopped:
+                pass
+            monkeypatch.setattr(BatchLog, "write", write)
+        stopped(batch, i)
+    assert result(stopped) == result(plain)
+    if sink_class is jobs.CustomerLtvSink:
+        assert [r.customerkey for r in result(plain)] == [1]
+    if sink_class is jobs.MonthlyRevenueSink:
+        assert [r.month_of_year.month for r in result(plain)] == [1, 3]
