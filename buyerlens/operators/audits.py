@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.money import converted
+from buyerlens.session import materialize
 from buyerlens.sources.ingest import normalise_currency
 
 USD_CODE = "USD"
@@ -25,15 +26,17 @@ def orphan_keys(lines: DataFrame, shoppers: DataFrame, products: DataFrame, stor
     """Current lines, distinct keys and USD revenue referring to rows a dimension lacks."""
     checks = [("shoppers", "customerkey", shoppers), ("products", "productkey", products),
               ("stores", "storekey", stores)]
+    # One pass over the lines; only their keys are joined, so a key with very many lines is one row.
+    counted = materialize(lines.groupBy(*(key for _, key, _ in checks)).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("usd_amount").alias("rev")))
     parts = []
     for name, key, dim in checks:
-        orphans = lines.join(dim.select(key), key, "left_anti")
-        per_key = orphans.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("usd_amount").alias("rev"))
-        parts.append(per_key.agg(
+        per_key = counted.groupBy(key).agg(F.sum("n").alias("n"), F.sum("rev").cast("decimal(38,6)").alias("rev"))
+        parts.append(per_key.join(dim.select(key), key, "left_anti").agg(
             F.lit(name).alias("dimension"),
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_lines"),
             F.count(F.lit(1)).alias("missing_keys"),
-            F.coalesce(F.sum("rev"), F.lit(0).cast("decimal(38,6)")).alias("orphan_revenue"),
+            F.coalesce(F.sum("rev").cast("decimal(38,6)"), F.lit(0).cast("decimal(38,6)")).alias("orphan_revenue"),
         ))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -41,20 +44,19 @@ def orphan_keys(lines: DataFrame, shoppers: DataFrame, products: DataFrame, stor
 def duplicate_lines(order_lines: DataFrame) -> DataFrame:
     """Lines delivered more than once: copies, load versions and whether content changed.
 
-    Copies are first collapsed per (line, load time, content) with a map-side
-    partial aggregate, so even a line delivered very many times reaches the
-    shuffle as a handful of rows.  Content compares with nulls equal.
+    Content changed when the least and the greatest of a line's copies differ,
+    nulls being equal.  Copies of one load are first collapsed in each map task,
+    so even a line delivered very many times reaches the shuffle as few rows.
     """
-    versions = order_lines.groupBy("orderkey", "linenumber", "loaded_at", *CONTENT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n"))
     content = F.struct(*CONTENT_COLUMNS)
-    per_line = versions.groupBy("orderkey", "linenumber").agg(
-        F.sum("n").alias("copies"),
-        F.count_distinct("loaded_at").alias("versions"),
-        F.count_distinct(content).alias("variants"),
-    )
+    loads = order_lines.groupBy("orderkey", "linenumber", "loaded_at").agg(
+        F.count(F.lit(1)).alias("n"), F.min(content).alias("least"), F.max(content).alias("most"))
+    per_line = loads.groupBy("orderkey", "linenumber").agg(
+        F.sum("n").alias("copies"), F.count("loaded_at").alias("versions"),
+        F.min("least").alias("least"), F.max("most").alias("most"))
     return (per_line.where(F.col("copies") > 1)
-            .select("orderkey", "linenumber", "copies", "versions", (F.col("variants") > 1).alias("changed")))
+            .select("orderkey", "linenumber", "copies", "versions",
+                    (~F.col("least").eqNullSafe(F.col("most"))).alias("changed")))
 
 
 def filled_usd_rates(fx_rates: DataFrame) -> DataFrame:

@@ -42,6 +42,8 @@ def ltv_quartiles(ltv: DataFrame, rows_per_block: int = ranking.DEFAULT_ROWS_PER
 
 def tier(total_ltv, q1, q3):
     """Low below q1, Mid from q1 to q3 (both included), High otherwise (null LTV included)."""
+    # With as many decimals as the quartiles have: comparing two precisions would round them to the lower.
+    total_ltv = total_ltv.cast(QUARTILE)
     return (F.when(total_ltv < q1, F.lit(LOW))
             .when(total_ltv.between(q1, q3), F.lit(MID))
             .otherwise(F.lit(HIGH)))
@@ -51,8 +53,7 @@ def ltv_tiers(ltv: DataFrame, q1: Decimal | None, q3: Decimal | None) -> DataFra
     """Each customer's LTV tier against the given quartiles."""
     lo = F.lit(q1).cast(QUARTILE)
     hi = F.lit(q3).cast(QUARTILE)
-    # Compared with as many decimals as the quartiles have, which a mixed comparison would round away.
-    return ltv.select("customerkey", "total_ltv", tier(F.col("total_ltv").cast(QUARTILE), lo, hi).alias("customer_segment"))
+    return ltv.select("customerkey", "total_ltv", tier(F.col("total_ltv"), lo, hi).alias("customer_segment"))
 
 
 def ltv_tier_summary(tiers: DataFrame) -> DataFrame:

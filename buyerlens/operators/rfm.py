@@ -18,6 +18,7 @@ from pyspark.sql.types import DecimalType
 from buyerlens.functions import ranking
 from buyerlens.functions.money import div_round, round_half_up
 from buyerlens.operators.churn import anchor
+from buyerlens.session import materialize
 
 # Segment rules, tested in this order; the first match wins.  Bounds are
 # (minimum, maximum) per score, None meaning unbounded.
@@ -44,12 +45,15 @@ def rfm_metrics(cohort: DataFrame, as_of: date | None = None) -> DataFrame:
     anchor only; it does not filter later sales.  The cohort table has one row
     per customer-day, so counting rows counts distinct purchase days.
     """
-    ref = anchor(cohort, "orderdate", as_of)
     per_customer = cohort.groupBy("customerkey").agg(
         F.max("orderdate").alias("last_purchase_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("total_net_revenue").alias("monetary"),
     )
+    if as_of is None:
+        # Read twice: for the latest day of all customers, then for the days since.
+        per_customer = materialize(per_customer)
+    ref = anchor(per_customer, "last_purchase_date", as_of)
     return per_customer.select(
         "customerkey", "last_purchase_date",
         F.datediff(ref, F.col("last_purchase_date")).alias("days_since_last_purchase"),

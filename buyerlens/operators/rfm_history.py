@@ -152,7 +152,6 @@ def stationary_mix(counts: list[tuple[str, str, int]], tolerance: float = 1e-12,
     for _ in range(max_steps):
         nxt = x @ m
         if np.max(np.abs(nxt - x)) <= tolerance:
-            x = nxt
-            break
+            return [(s, float(nxt[index[s]])) for s in names]
         x = nxt
-    return [(s, float(x[index[s]])) for s in names]
+    raise ArithmeticError(f"the segment shares have not settled after {max_steps} steps")

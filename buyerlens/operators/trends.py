@@ -36,11 +36,11 @@ def rolling_averages(monthly: DataFrame, preceding: int = 1, following: int = 1)
     values (a month whose revenue is null has none); revenue per customer is the plain mean of the monthly ratios.
     """
     frame = Window.orderBy("month_of_year").rowsBetween(-preceding, following)
-    rows = F.count(F.lit(1)).over(frame)
+    rows, priced = (F.count(c).over(frame) for c in (F.lit(1), F.col("total_revenue")))
     return monthly.select(
         "month_of_year",
         "total_revenue",
-        (F.sum("total_revenue").over(frame).cast("double") / F.nullif(F.count("total_revenue").over(frame), F.lit(0))).alias("rolling_avg_revenue"),
+        F.try_divide(F.sum("total_revenue").over(frame).cast("double"), priced).alias("rolling_avg_revenue"),
         (F.sum("total_number_of_customers").over(frame).cast("double") / rows).alias("rolling_avg_customers"),
         F.avg("avg_revenue_per_customer").over(frame).alias("rolling_avg_customer_revenue"),
     )

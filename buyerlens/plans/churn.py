@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import churn as ops
@@ -10,8 +12,8 @@ from buyerlens.plans.common import COHORT_CTE, cohort, sql_div_round
 from buyerlens.sources import tables
 
 
-def _status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.churn_status(ops.last_purchase(cohort(spark, data_dir)))
+def _status(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    return ops.churn_status(ops.last_purchase(cohort(spark, data_dir)), as_of)
 
 
 def last_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +21,9 @@ def last_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.last_purchase(cohort(spark, data_dir))
 
 
-def churn_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active or Churned, six calendar months before the last order day."""
-    return _status(spark, data_dir)
+def churn_status(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Active or Churned, six calendar months before ``as_of`` (default: the last order day)."""
+    return _status(spark, data_dir, as_of)
 
 
 def churn_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

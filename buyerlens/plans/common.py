@@ -1,7 +1,7 @@
 """Shared inputs of the named jobs, and the matching reference SQL fragments.
 
-Each job reads the raw extracts from a data folder, so its work grows with
-them.  The ``*_SQL`` constants restate, in DuckDB's dialect, what the jobs
+Each job reads the raw extracts from a data folder, or the stored sales and
+cohort tables where the session names them.  The ``*_SQL`` constants restate, in DuckDB's dialect, what the jobs
 compute; the test suite runs both and compares the rows.  Money in the SQL is
 computed with integer arithmetic so both engines round identically.
 """
@@ -14,14 +14,22 @@ from buyerlens.operators.cohorts import cohort_table
 from buyerlens.sources import tables
 from buyerlens.sources.ingest import current_lines
 
+# Session settings that name stored tables for the reports to read.
+SALES_TABLE = "buyerlens.sales.table"
+COHORT_TABLE = "buyerlens.cohort.table"
+
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current lines of ``order_lines`` in ``data_dir`` (the clean sales table)."""
+    """The clean sales table: the one named by SALES_TABLE, else current lines of ``order_lines`` in ``data_dir``."""
+    if stored := spark.conf.get(SALES_TABLE, None):
+        return spark.table(stored)
     return current_lines(tables.order_lines(spark, data_dir))
 
 
 def cohort(spark: SparkSession, data_dir: str, demographics: bool = False) -> DataFrame:
-    """The cohort table, with the shopper join only when ``demographics`` is set."""
+    """The cohort table: the one named by COHORT_TABLE, else built with the shopper join if ``demographics`` is set."""
+    if stored := spark.conf.get(COHORT_TABLE, None):
+        return spark.table(stored)
     shoppers = tables.shoppers(spark, data_dir) if demographics else None
     return cohort_table(clean_sales(spark, data_dir), shoppers)
 

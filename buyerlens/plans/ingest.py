@@ -25,7 +25,7 @@ def sales_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     replaced on every run, so a rerun or a restart never appends.
     """
     path = _target(spark, out_dir, "sales")
-    write_by_order_month(clean_sales(spark, data_dir), path)
+    write_by_order_month(current_lines(tables.order_lines(spark, data_dir)), path)
     return read_by_order_month(spark, path).select(*CLEAN_COLUMNS)
 
 
@@ -36,13 +36,20 @@ def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(path).select(*REJECT_COLUMNS)
 
 
-def cohort_view_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the customer-day cohort table (with demographics) and return it."""
+def cohort_view_build(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      table: str | None = None) -> DataFrame:
+    """Write the customer-day cohort table (with demographics) and return it.
+
+    ``table`` also enters it in the catalog, replacing a view of that name.
+    """
     current = current_lines(tables.order_lines(spark, data_dir))
     built = cohort_table(current, tables.shoppers(spark, data_dir))
     path = _target(spark, out_dir, "cohort")
     write_table(built, path)
-    return spark.read.parquet(path).select(*COHORT_COLUMNS)
+    stored = spark.read.parquet(path).select(*COHORT_COLUMNS)
+    if table:
+        stored.createOrReplaceTempView(table)
+    return stored
 
 
 def customer_daily_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import rfm as ops
@@ -12,9 +14,9 @@ from buyerlens.session import materialize
 from buyerlens.sources import tables
 
 
-def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and monetary value per buying customer."""
-    return ops.rfm_metrics(cohort(spark, data_dir))
+def rfm_metrics(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Recency as of a day (default: the last order day), frequency and monetary value per buying customer."""
+    return ops.rfm_metrics(cohort(spark, data_dir), as_of)
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,19 +15,21 @@ from buyerlens.session import materialize, output_root
 from buyerlens.sources import tables
 
 
-def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers moved between RFM segments over the last twelve months.
+def rfm_segment_migration(spark: SparkSession, data_dir: str, a: date | None = None,
+                          b: date | None = None) -> DataFrame:
+    """How customers moved between RFM segments from day ``a`` to day ``b``.
 
-    The later date is the latest order day, the earlier one twelve calendar
-    months before it; each snapshot uses only purchases up to its date.
+    By default ``b`` is the latest order day and ``a`` twelve calendar months
+    before ``b``; each snapshot uses only purchases up to its date.
     """
     days = materialize(cohort(spark, data_dir))
-    row = days.agg(F.max("orderdate").alias("b"), F.add_months(F.max("orderdate"), -12).alias("a")).first()
-    schema = "segment_a string, segment_b string, customers bigint"
-    if row["b"] is None:
-        return spark.createDataFrame([], schema)
-    segments = ops.snapshot_segments(days, [row["a"], row["b"]])
-    return ops.migration(segments, row["a"], row["b"]).orderBy("segment_a", "segment_b")
+    later = F.lit(b).cast("date") if b else F.max("orderdate")
+    latest, b, earlier = days.agg(F.max("orderdate"), later, F.add_months(later, -12)).first()
+    if latest is None:
+        return spark.createDataFrame([], "segment_a string, segment_b string, customers bigint")
+    a = a or earlier
+    segments = ops.snapshot_segments(days, [a, b])
+    return ops.migration(segments, a, b).orderBy("segment_a", "segment_b")
 
 
 def _quarterly_segments(spark: SparkSession, data_dir: str) -> DataFrame | None:

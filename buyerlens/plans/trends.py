@@ -41,6 +41,7 @@ framed AS (
            sum(total_revenue) OVER w AS frame_revenue,
            sum(total_number_of_customers) OVER w AS frame_customers,
            count(*) OVER w AS frame_rows,
+           count(total_revenue) OVER w AS frame_priced,
            coalesce(lag(avg_revenue_per_customer) OVER o, 0) AS prev_ratio,
            coalesce(lead(avg_revenue_per_customer) OVER o, 0) AS next_ratio
     FROM monthly
@@ -48,9 +49,9 @@ framed AS (
            o AS (ORDER BY month_of_year)
 )
 SELECT month_of_year, total_revenue,
-       CAST(frame_revenue AS DOUBLE) / frame_rows AS rolling_avg_revenue,
+       CAST(frame_revenue AS DOUBLE) / nullif(frame_priced, 0) AS rolling_avg_revenue,
        CAST(frame_customers AS DOUBLE) / frame_rows AS rolling_avg_customers,
-       (prev_ratio + avg_revenue_per_customer + next_ratio) / frame_rows AS rolling_avg_customer_revenue
+       (prev_ratio + coalesce(avg_revenue_per_customer, 0) + next_ratio) / nullif(frame_priced, 0) AS rolling_avg_customer_revenue
 FROM framed ORDER BY month_of_year
 """
 

@@ -28,12 +28,18 @@ def build_session(app_name: str = "buyerlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _local_folder(spark: SparkSession, setting: str) -> str:
+    """The warehouse folder of a local session; executors of a cluster need a shared folder that ``setting`` names."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {setting} to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 
-    The folder comes from the cluster's ``spark.checkpoint.dir``.  Only when
-    that is unset (a local session) does this fall back to a folder under the
-    SQL warehouse directory, which on a cluster is shared storage as well.
+    The folder comes from the cluster's ``spark.checkpoint.dir``.  Where that is
+    unset, a local session uses a folder under its SQL warehouse directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,8 +47,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
+        configured = _local_folder(spark, "spark.checkpoint.dir") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -50,14 +55,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables when no path is given.
 
-    ``buyerlens.output.dir`` wins; otherwise a ``buyerlens`` folder under the
-    SQL warehouse directory.
+    ``buyerlens.output.dir`` names it; without it, a local session uses a
+    ``buyerlens`` folder under its SQL warehouse directory.
     """
     configured = spark.conf.get("buyerlens.output.dir", None)
     if configured:
         return configured.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return warehouse.rstrip("/") + "/buyerlens"
+    return _local_folder(spark, "buyerlens.output.dir") + "/buyerlens"
 
 
 def materialize(df):

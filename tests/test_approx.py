@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from buyerlens.plans import approx, ltv, products, rfm, trends
-from conftest import data_dir
+from reference_rows import data_dir
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

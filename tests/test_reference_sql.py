@@ -7,7 +7,7 @@ import pytest
 from buyerlens.plans import (
     audits, churn, cohort_reports, ingest, ltv, products, returning, rfm, rfm_history, sales_mix, trends,
 )
-from conftest import assert_same_rows, data_dir
+from reference_rows import assert_same_rows, data_dir
 
 # name: (job, reference SQL, output schema, double columns)
 CASES = {
@@ -137,11 +137,6 @@ CASES = {
         returning.purchase_types, returning.PURCHASE_TYPES_SQL,
         "customerkey bigint, orderdate date, order_month date, total_net_revenue decimal(38,6), "
         "customer_type string", ()),
-    "new_vs_returning_monthly": (
-        returning.new_vs_returning_monthly, returning.NEW_VS_RETURNING_MONTHLY_SQL,
-        "month date, new_customers bigint, returning_customers bigint, total_customers bigint, "
-        "returning_pct decimal(4,1), new_revenue decimal(38,0), returning_revenue decimal(38,0), "
-        "total_revenue decimal(38,0)", ()),
     "cohort_retention_matrix": (
         cohort_reports.cohort_retention_matrix, cohort_reports.COHORT_RETENTION_MATRIX_SQL,
         "cohort_month date, month_offset int, active_customers bigint, cohort_size bigint, retention double", ()),

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from buyerlens.plans import churn, ltv, products, refresh, returning, rfm, trends
-from conftest import _norm, _same, _sort_key, data_dir
+from reference_rows import _norm, _same, _sort_key, data_dir
 
 STEPS = ["sales", "cohort", "monthly_revenue_trends", "rolling_monthly_averages", "ltv_tier_summary",
          "churn_by_cohort", "rfm_segment_summary", "category_profitability", "new_vs_returning_monthly"]
