@@ -141,3 +141,30 @@ def new_customers_by_country_month(cohort: DataFrame, countries: DataFrame) -> D
     joined = per_customer.join(countries, "customerkey", "left")
     return joined.groupBy("first_month", "country").agg(
         F.count(F.lit(1)).alias("new_customers"), F.sum("revenue").alias("first_month_revenue"))
+
+
+def repeat_survival(cohort: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate, per cohort year, of not having bought again by days since the first purchase.
+
+    Customers without a second purchase day are observed until the latest order
+    day.  Customers are counted per cohort year and gap, or first day where
+    there is no gap, so the windows hold a few rows per calendar day.
+    """
+    per_customer = cohort.groupBy("customerkey").agg(
+        F.min("cohort_year").alias("cohort_year"), F.min("first_purchase_date").alias("first_day"),
+        F.min(F.when(F.col("orderdate") > F.col("first_purchase_date"), F.col("orderdate"))).alias("second_day"),
+        F.max("orderdate").alias("last_day"))
+    gap = F.datediff("second_day", "first_day")
+    counts = per_customer.groupBy(
+        "cohort_year", gap.alias("gap"), F.when(gap.isNull(), F.col("first_day")).alias("waiting_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.max("last_day").alias("last_day"))
+    latest = F.max("last_day").over(Window.partitionBy())
+    by_days = (counts.withColumn("days", F.coalesce("gap", F.datediff(latest, "waiting_since")))
+               .groupBy("cohort_year", "days").agg(
+                   F.sum("customers").alias("customers"),
+                   F.sum(F.when(F.col("gap").isNotNull(), F.col("customers"))).alias("returned")))
+    year = Window.partitionBy("cohort_year")
+    at_risk = by_days.withColumn("at_risk", F.sum("customers").over(year.orderBy(F.desc("days")))).where("returned > 0")
+    stayed_away = F.product(1 - ratio(F.col("returned"), F.col("at_risk")))
+    return at_risk.select("cohort_year", "days", "at_risk", "returned",
+                          stayed_away.over(year.orderBy("days")).alias("not_returned_share"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from buyerlens.functions import ranking
-from buyerlens.functions.money import ratio
+from buyerlens.functions.money import USD, ratio
 
 LOW, MID, HIGH = "1 - Low-Value", "2 - Mid-Value", "3 - High-Value"
 QUARTILE = DecimalType(38, 8)
@@ -171,3 +171,27 @@ def age_band_revenue(ltv: DataFrame, shoppers: DataFrame) -> DataFrame:
     grouped = banded.groupBy("age_band").agg(F.count(F.lit(1)).alias("customers"),
                                              F.sum("total_ltv").alias("revenue"))
     return grouped.withColumn("avg_ltv", ratio(F.col("revenue"), F.col("customers")))
+
+
+def ltv_and_first_category(current: DataFrame, products: DataFrame) -> DataFrame:
+    """Lifetime value of each customer and the category they spent most on during their first purchase day.
+
+    Ties go to the smaller name; without a line of a known category on that day
+    the category is null.  Lines become customer-day-categories first, whose
+    least (day, has no category, -spent, name) is the first category.
+    """
+    spent = (current.join(products.select("productkey", "categoryname"), "productkey", "left")
+             .groupBy("customerkey", "orderdate", "categoryname").agg(F.sum("usd_amount").alias("revenue")))
+    least = F.min(F.struct("orderdate", F.isnull("categoryname").alias("unnamed"),
+                           (-F.coalesce("revenue", F.lit(0))).alias("unspent"), "categoryname"))
+    return spent.groupBy("customerkey").agg(
+        F.sum("revenue").cast(USD).alias("total_ltv"), least["categoryname"].alias("first_category"))
+
+
+def tiers_by_first_category(customers: DataFrame, q1: Decimal | None, q3: Decimal | None) -> DataFrame:
+    """Customers, LTV and share of the category per (first category, LTV tier)."""
+    label = tier(F.col("total_ltv"), F.lit(q1).cast(QUARTILE), F.lit(q3).cast(QUARTILE))
+    grouped = customers.groupBy("first_category", label.alias("customer_segment")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("total_ltv").cast(USD).alias("total_ltv"))
+    everyone = F.sum("customers").over(Window.partitionBy("first_category"))  # three tiers per category
+    return grouped.withColumn("share_of_category", ratio(F.col("customers"), everyone))

@@ -138,3 +138,22 @@ def primary_category(lines: DataFrame) -> DataFrame:
         F.when(F.col("spend") != 0, ratio(F.col("revenue"), F.col("spend"))).alias("share"),
         "categories",
     )
+
+
+def repeat_buyers(current: DataFrame, products: DataFrame) -> DataFrame:
+    """Buyers per (cohort year, category) and how many of them bought in it again on a later day.
+
+    Lines become one row per customer and category, with the first and last
+    day, before anything is compared.  Lines of unknown products count for the
+    cohort year alone.
+    """
+    dims = products.select("productkey", "categoryname", F.lit(True).alias("known"))
+    bought = current.join(dims, "productkey", "left").groupBy("customerkey", "known", "categoryname").agg(
+        F.min("orderdate").alias("first_day"), F.max("orderdate").alias("last_day"))
+    # One row per category the customer bought: bounded by the category count.
+    first_purchase = F.min("first_day").over(Window.partitionBy("customerkey"))
+    return (bought.withColumn("cohort_year", F.year(first_purchase)).where("known")
+            .groupBy("cohort_year", "categoryname").agg(
+                F.count(F.lit(1)).alias("buyers"),
+                F.count(F.when(F.col("last_day") > F.col("first_day"), F.lit(1))).alias("repeat_buyers"))
+            .withColumn("repeat_rate", ratio(F.col("repeat_buyers"), F.col("buyers"))))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from buyerlens.functions import ranking
-from buyerlens.functions.money import div_round, round_half_up
+from buyerlens.functions.dates import month_start
+from buyerlens.functions.money import USD, div_round, round_half_up
 from buyerlens.operators.churn import anchor
 from buyerlens.session import materialize
 
@@ -146,3 +147,14 @@ def segment_by_country(segments: DataFrame, countries: DataFrame) -> DataFrame:
     joined = segments.join(countries, "customerkey", "left")
     return joined.groupBy("country", "segment").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("revenue"))
+
+
+def segment_months(days: DataFrame, segments: DataFrame) -> DataFrame:
+    """Buying customers and their revenue per (month, segment), each customer having one segment for all time.
+
+    Days are reduced to customer-months before the join.
+    """
+    months = days.groupBy(month_start(F.col("orderdate")).alias("month_of_year"), "customerkey").agg(
+        F.sum("total_net_revenue").alias("revenue"))
+    return months.join(segments.select("customerkey", "segment"), "customerkey").groupBy("month_of_year", "segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast(USD).alias("total_revenue"))

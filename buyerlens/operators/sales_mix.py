@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from buyerlens.functions.dates import month_start, utc_date
-from buyerlens.functions.money import ratio
+from buyerlens.functions.dates import month_start, months_apart, utc_date
+from buyerlens.functions.money import div_round, ratio
 
 USD = DecimalType(38, 6)
 ONLINE_COUNTRY = "Online"
@@ -99,3 +99,24 @@ def late_arrivals(lines: DataFrame, late_after_days: int = 2) -> DataFrame:
     return grouped.select("order_month", "lines", "late_lines",
                           ratio(F.col("late_lines"), F.col("lines")).alias("late_share"),
                           F.col("max_delay_days").cast("int").alias("max_delay_days"))
+
+
+def revenue_per_open_month(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue of every store by calendar month with an open day, and its rank within the country.
+
+    A store is open from ``opendate`` to ``closedate`` or the latest order day
+    of all lines, whichever is earlier.  Lines are reduced to one row per store
+    before the join, so the windows hold one row per store.
+    """
+    sold = lines.groupBy("storekey").agg(F.sum("usd_amount").alias("revenue"), F.max("orderdate").alias("last_day"))
+    known = stores.select("storekey", "countryname", "opendate", "closedate", F.lit(True).alias("known"))
+    until = F.least("closedate", F.max("last_day").over(Window.partitionBy()))
+    months = F.when(until >= F.col("opendate"), months_apart(F.col("opendate"), until) + 1).otherwise(0)
+    per_store = (sold.join(known, "storekey", "full").withColumn("open_months", months).where("known")
+                 .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(USD))
+                 .withColumn("revenue_per_open_month",
+                             div_round(F.col("revenue"), F.nullif("open_months", F.lit(0)), 6)))
+    best_first = Window.partitionBy("countryname").orderBy(F.desc_nulls_last("revenue_per_open_month"))
+    rank = F.when(F.col("revenue_per_open_month").isNotNull(), F.rank().over(best_first))
+    return per_store.select("storekey", "countryname", "revenue", "open_months", "revenue_per_open_month",
+                            rank.alias("country_rank"))

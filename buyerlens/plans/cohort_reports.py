@@ -59,6 +59,11 @@ def new_customers_by_country_month(spark: SparkSession, data_dir: str) -> DataFr
     return ops.new_customers_by_country_month(cohort(spark, data_dir), countries).orderBy("first_month", "country")
 
 
+def repeat_purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each cohort year not yet back after a given time, counting recent customers only as long as observed."""
+    return ops.repeat_survival(cohort(spark, data_dir)).orderBy("cohort_year", "days")
+
+
 _MONTHS_CTE = COHORT_CTE + """,
 dated AS (
     SELECT *, CAST(date_trunc('month', first_purchase_date) AS DATE) AS cohort_month,
@@ -168,3 +173,25 @@ FROM cohort c LEFT JOIN countries n USING (customerkey)
 WHERE date_trunc('month', c.orderdate) = date_trunc('month', c.first_purchase_date)
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+REPEAT_PURCHASE_SURVIVAL_SQL = f"""
+WITH {COHORT_CTE},
+customers AS (
+    SELECT customerkey, cohort_year, first_purchase_date AS first_day,
+           min(orderdate) FILTER (WHERE orderdate > first_purchase_date) AS second_day
+    FROM cohort GROUP BY 1, 2, 3
+),
+observed AS (
+    SELECT cohort_year, second_day IS NOT NULL AS back,
+           CAST(coalesce(second_day, (SELECT max(orderdate) FROM cohort)) - first_day AS INTEGER) AS days
+    FROM customers
+),
+gaps AS (SELECT cohort_year, days, count(*) AS returned FROM observed WHERE back GROUP BY 1, 2),
+risks AS (
+    SELECT g.cohort_year, g.days, count(*) AS at_risk, any_value(g.returned) AS returned
+    FROM gaps g JOIN observed o ON o.cohort_year = g.cohort_year AND o.days >= g.days GROUP BY 1, 2
+)
+SELECT *, product(1 - CAST(returned AS DOUBLE) / at_risk) OVER (PARTITION BY cohort_year ORDER BY days)
+           AS not_returned_share
+FROM risks ORDER BY cohort_year, days
+"""

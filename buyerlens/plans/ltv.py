@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import ltv as ops
-from buyerlens.plans.common import COHORT_CTE, cohort
+from buyerlens.plans.common import COHORT_CTE, clean_sales, cohort
 from buyerlens.session import materialize
 from buyerlens.sources import tables
 
@@ -69,6 +69,13 @@ def age_band_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
                                 tables.shoppers(spark, data_dir)).orderBy("age_band")
 
 
+def ltv_by_first_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LTV tiers split by the category that customers spent most on during their first purchase day."""
+    customers = materialize(ops.ltv_and_first_category(clean_sales(spark, data_dir), tables.products(spark, data_dir)))
+    q1, q3 = ops.quartile_values(customers.select("customerkey", "total_ltv"))
+    return ops.tiers_by_first_category(customers, q1, q3).orderBy("first_category", "customer_segment")
+
+
 _LTV_CTE = COHORT_CTE + """,
 ltv AS (SELECT customerkey, sum(total_net_revenue) AS total_ltv FROM cohort GROUP BY customerkey),
 quartiles AS (
@@ -164,3 +171,23 @@ SELECT age_band, count(*) AS customers, sum(total_ltv) AS revenue,
        CAST(sum(total_ltv) AS DOUBLE) / count(*) AS avg_ltv
 FROM banded GROUP BY age_band ORDER BY age_band
 """
+
+LTV_BY_FIRST_CATEGORY_SQL = f"""
+WITH {_LTV_CTE},
+first_days AS (
+    SELECT s.customerkey, p.categoryname, sum(coalesce(s.usd_amount, 0)) AS spent
+    FROM sales s JOIN cohort c ON c.customerkey = s.customerkey AND c.orderdate = s.orderdate
+         AND c.orderdate = c.first_purchase_date
+    JOIN products p ON p.productkey = s.productkey
+    WHERE p.categoryname IS NOT NULL GROUP BY 1, 2
+),
+firsts AS (
+    SELECT customerkey, categoryname AS first_category,
+           row_number() OVER (PARTITION BY customerkey ORDER BY spent DESC, categoryname) AS pos
+    FROM first_days
+)
+SELECT f.first_category, t.customer_segment, count(*) AS customers, sum(t.total_ltv) AS total_ltv,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY f.first_category) AS share_of_category
+FROM tiers t LEFT JOIN firsts f ON f.customerkey = t.customerkey AND f.pos = 1
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -50,6 +50,12 @@ def customer_primary_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.primary_category(_lines(spark, data_dir))
 
 
+def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each category's buyers who buy in it again on a later day, per cohort year."""
+    return ops.repeat_buyers(clean_sales(spark, data_dir), tables.products(spark, data_dir)).orderBy(
+        "cohort_year", "categoryname")
+
+
 _LINES_CTE = CLEAN_SALES_CTE + """,
 lines AS (
     SELECT s.orderkey, s.linenumber, s.orderdate, s.productkey, s.quantity, p.categoryname,
@@ -148,3 +154,15 @@ SELECT customerkey, categoryname AS primary_category, revenue AS category_revenu
        CASE WHEN spend <> 0 THEN CAST(revenue AS DOUBLE) / CAST(spend AS DOUBLE) END AS share, categories
 FROM ranked WHERE pos = 1
 """
+
+CATEGORY_REPEAT_RATE_SQL = f"""
+WITH {CLEAN_SALES_CTE},
+years AS (SELECT customerkey, CAST(year(min(orderdate)) AS INTEGER) AS cohort_year FROM sales GROUP BY 1),
+bought AS (
+    SELECT s.customerkey, p.categoryname, count(DISTINCT s.orderdate) AS days
+    FROM sales s JOIN products p ON p.productkey = s.productkey GROUP BY 1, 2
+)
+SELECT cohort_year, categoryname, count(*) AS buyers, count(*) FILTER (WHERE days > 1) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE days > 1) AS DOUBLE) / count(*) AS repeat_rate
+FROM bought JOIN years USING (customerkey) GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -50,6 +50,13 @@ def rfm_segment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.segment_by_country(_segments(spark, data_dir), countries).orderBy("country", "segment")
 
 
+def rfm_segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of the customers in each segment, segments taken at the latest order day."""
+    days = materialize(cohort(spark, data_dir).select("customerkey", "orderdate", "total_net_revenue"))
+    segments = ops.rfm_segments(ops.rfm_scores(materialize(ops.rfm_metrics(days))))
+    return ops.segment_months(days, segments).orderBy("month_of_year", "segment")
+
+
 _SEGMENT_CASE = """
 CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
      WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 4 THEN 'Loyal Customers'
@@ -117,3 +124,10 @@ SELECT c.country, s.segment, count(*) AS customers, sum(s.monetary) AS revenue
 FROM segments s LEFT JOIN countries c USING (customerkey)
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+RFM_SEGMENT_MONTHLY_REVENUE_SQL = f"""
+WITH {_RFM_CTE}
+SELECT CAST(date_trunc('month', c.orderdate) AS DATE) AS month_of_year, s.segment,
+       count(DISTINCT c.customerkey) AS customers, sum(c.total_net_revenue) AS total_revenue
+FROM cohort c JOIN segments s USING (customerkey) GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import sales_mix as ops
-from buyerlens.plans.common import CLEAN_SALES_CTE, clean_sales
+from buyerlens.plans.common import CLEAN_SALES_CTE, clean_sales, sql_div_round
 from buyerlens.sources import tables
 
 
@@ -41,6 +41,12 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_arrivals(clean_sales(spark, data_dir)).orderBy("order_month")
 
 
+def store_revenue_per_open_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USD revenue of each store by month it was open, ranked within its country."""
+    return ops.revenue_per_open_month(clean_sales(spark, data_dir), tables.stores(spark, data_dir)).orderBy(
+        "countryname", "country_rank", "storekey")
+
+
 _MONTH = "CAST(date_trunc('month', orderdate) AS DATE)"
 
 REVENUE_BY_CURRENCY_MONTH_SQL = f"""
@@ -98,3 +104,24 @@ SELECT {_MONTH} AS order_month, count(*) AS lines, count(*) FILTER (WHERE delay
        CAST(max(delay) AS INTEGER) AS max_delay_days
 FROM delays GROUP BY 1 ORDER BY 1
 """
+
+STORE_REVENUE_PER_OPEN_MONTH_SQL = f"""
+WITH {CLEAN_SALES_CTE},
+sold AS (SELECT storekey, sum(usd_amount) AS revenue FROM sales GROUP BY 1),
+open_days AS (
+    SELECT storekey, countryname, opendate, least(closedate, (SELECT max(orderdate) FROM sales)) AS until FROM stores
+),
+per_store AS (
+    SELECT o.storekey, o.countryname, CAST(coalesce(s.revenue, 0) AS DECIMAL(38,6)) AS revenue,
+           CAST(CASE WHEN until >= opendate THEN datediff('month', opendate, until) + 1 ELSE 0 END AS INTEGER)
+               AS open_months
+    FROM open_days o LEFT JOIN sold s ON s.storekey = o.storekey
+),
+rated AS (
+    SELECT *, CASE WHEN open_months > 0 THEN {sql_div_round("revenue", "open_months", 6)} END AS revenue_per_open_month
+    FROM per_store
+)
+SELECT *, CASE WHEN revenue_per_open_month IS NOT NULL THEN CAST(rank() OVER (
+           PARTITION BY countryname ORDER BY revenue_per_open_month DESC NULLS LAST) AS INTEGER) END AS country_rank
+FROM rated ORDER BY countryname, country_rank, storekey
+"""

@@ -181,6 +181,23 @@ CASES = {
     "store_revenue_ranking": (
         sales_mix.store_revenue_ranking, sales_mix.STORE_REVENUE_RANKING_SQL,
         "storekey bigint, countryname string, revenue decimal(38,6), customers bigint, country_rank int", ()),
+    "category_repeat_rate": (
+        products.category_repeat_rate, products.CATEGORY_REPEAT_RATE_SQL,
+        "cohort_year int, categoryname string, buyers bigint, repeat_buyers bigint, repeat_rate double", ()),
+    "ltv_by_first_category": (
+        ltv.ltv_by_first_category, ltv.LTV_BY_FIRST_CATEGORY_SQL,
+        "first_category string, customer_segment string, customers bigint, total_ltv decimal(38,6), "
+        "share_of_category double", ()),
+    "rfm_segment_monthly_revenue": (
+        rfm.rfm_segment_monthly_revenue, rfm.RFM_SEGMENT_MONTHLY_REVENUE_SQL,
+        "month_of_year date, segment string, customers bigint, total_revenue decimal(38,6)", ()),
+    "repeat_purchase_survival": (
+        cohort_reports.repeat_purchase_survival, cohort_reports.REPEAT_PURCHASE_SURVIVAL_SQL,
+        "cohort_year int, days int, at_risk bigint, returned bigint, not_returned_share double", ()),
+    "store_revenue_per_open_month": (
+        sales_mix.store_revenue_per_open_month, sales_mix.STORE_REVENUE_PER_OPEN_MONTH_SQL,
+        "storekey bigint, countryname string, revenue decimal(38,6), open_months int, "
+        "revenue_per_open_month decimal(38,6), country_rank int", ()),
     "late_arrival_profile": (
         sales_mix.late_arrival_profile, sales_mix.LATE_ARRIVAL_PROFILE_SQL,
         "order_month date, lines bigint, late_lines bigint, late_share double, max_delay_days int", ()),
