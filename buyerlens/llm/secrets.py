@@ -61,12 +61,15 @@ def leaked_secrets(docs: DataFrame, owner: str = "source", repository: str = "do
     found = stored(docs.select("doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
                                F.col(repository).cast("string").alias("repository"),
                                F.concat(*(_spans(k, text) for k in KINDS)).alias("found")), "secrets")
-    rows = found.where("size(found) > 0").select("doc_id", "owner", "repository", "found", F.explode("found").alias("s"))
+    # Judged within the array, so that no row carries all spans of its document.
+    ruled = lambda s: (s["rank"] == 3) & F.exists("found", lambda b: (
+        (b["rank"] < 3) & (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
+    rows = found.where("size(found) > 0").select("doc_id", "owner", "repository", F.explode(F.transform(
+        "found", lambda s: s.withField("ruled", ruled(s)))).alias("s"))
     counts = (rows.select("s.secret", "owner", "repository").distinct().groupBy("secret", "owner")
               .agg(F.count("*").alias("n")).groupBy("secret")
               .agg(F.count("*").alias("owners"), F.sum("n").alias("repositories")))
-    ruled = F.exists("found", lambda b: (b["rank"] < 3) & (b["start"] < F.col("s.stop")) & (F.col("s.start") < b["stop"]))
-    judged = (rows.withColumn("ruled", ruled).select("doc_id", "ruled", "s.*").join(counts, "secret")
+    judged = (rows.select("doc_id", "s.*").join(counts, "secret")
               .where(f"rank < 3 or (not ruled and owners <= {LIVE_OWNERS})")
               .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
                   "start", "rank", "stop", "kind", "owners", "repositories"))).alias("spans")))
