@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.llm.storage import stored
+from buyerlens.llm.token_counts import text_digest
 from buyerlens.llm.word_features import linear_scores, matrix, telling_words, word_sets
 
 # Labelled texts that the domain classifier is fitted on at most; everything else covers all rows.
@@ -34,8 +35,8 @@ def fit_domains(x: np.ndarray, domain: np.ndarray, domains: int, steps: int = 30
 def memberships(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
     """Posterior of each domain for every text, learned from ``labelled`` (doc_id, domain).
 
-    Returns doc_id, n_tokens (words) and posteriors (array, in the order of
-    ``domains``).  With no labelled text, all domains are equally likely.
+    Returns doc_id, digest (of the text), n_tokens (words) and posteriors (array,
+    in the order of ``domains``).  With no labelled text, all domains are equally likely.
     """
     known = (labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull()).select("doc_id", "domain")
              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS))
@@ -53,11 +54,12 @@ def memberships(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Dat
                 p = np.exp(z - z.max(axis=1, keepdims=True))
                 p /= p.sum(axis=1, keepdims=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, to - row), pa.array(tokens, pa.int64()),
-                     pa.array(list(p), pa.list_(pa.float64()))], ["doc_id", "n_tokens", "posteriors"])
+                    [batch.column(0).slice(row, to - row), batch.column(2).slice(row, to - row),
+                     pa.array(tokens, pa.int64()), pa.array(list(p), pa.list_(pa.float64()))],
+                    ["doc_id", "digest", "n_tokens", "posteriors"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        judge, "doc_id long, n_tokens long, posteriors array<double>")
+    return docs.select("doc_id", "text", text_digest().alias("digest")).mapInArrow(
+        judge, "doc_id long, digest string, n_tokens long, posteriors array<double>")
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], steps: int = 200,
@@ -73,9 +75,10 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     over all documents in Spark, and only one number per domain returns.  Targets that no mixture of the documents can reach are met as
     closely as the steps allow.
 
-    ``docs`` needs doc_id (unique) and text.  Returns one row per document:
-    doc_id, n_tokens (words), posteriors (one field per domain), rate, and copies (the
-    rate made whole by a hash of doc_id, right on average).
+    ``docs`` needs doc_id and text.  Returns one row per row of ``docs``: doc_id,
+    digest (of the text; it tells rows apart that share a doc_id or have none),
+    n_tokens (words), posteriors (one field per domain), rate, and copies (the
+    rate made whole by a hash of doc_id and digest, right on average).
     """
     domains = sorted(targets)
     rows = stored(memberships(docs, labelled, domains), "memberships")
@@ -100,7 +103,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
         state = state.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - change))
         if k % 20 == 19:
             state = stored(state, "rates")
-    chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "digest"), F.lit(1 << 30)) / float(1 << 30)
     named = F.struct(*(x.alias(d) for x, d in zip(p, domains)))
-    return state.select("doc_id", "n_tokens", named.alias("posteriors"), "rate",
+    return state.select("doc_id", "digest", "n_tokens", named.alias("posteriors"), "rate",
                         F.floor(F.col("rate") + chance).alias("copies"))

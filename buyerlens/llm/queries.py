@@ -101,4 +101,4 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate at which each document enters a training mix with set shares of good, poor and toxic text."""
     return mixing.mixing_rates(_table(spark, data_dir, "documents"),
-                               labelled_domains(_table(spark, data_dir, "labels")), DOMAIN_TARGETS)
+                               labelled_domains(_table(spark, data_dir, "labels")), DOMAIN_TARGETS).drop("digest")

@@ -80,8 +80,15 @@ def leaked_secrets(docs: DataFrame, owner: str = "source", repository: str = "do
 
 
 def without_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """The documents with every live secret in ``text`` masked; other texts, rows and columns stay as they are."""
-    live = leaked_secrets(docs).where("size(live) > 0").select("doc_id", "live").dropDuplicates(["doc_id"])
+    """The documents with every live secret in ``text`` masked; other texts, rows and columns stay as they are.
+
+    Equal texts have equal secrets, so these are joined by the text's digest,
+    which rows without a doc_id have too.
+    """
+    digest = F.sha2("text", 256)
+    texts = docs.select(digest.alias("doc_id"), "text", "source", F.col("doc_id").alias("repository"))
+    live = (leaked_secrets(texts, repository="repository").where("size(live) > 0")
+            .select(F.col("doc_id").alias("digest"), "live").dropDuplicates(["digest"]))
     text = F.col("row.text")
 
     def step(done: Column, s: Column) -> Column:
@@ -93,6 +100,6 @@ def without_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     masked = F.aggregate("live", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
                          lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
     # In one struct, the documents' columns cannot clash with those that are joined.
-    return (docs.select("doc_id", F.struct("*").alias("row")).join(live, "doc_id", "left")
+    return (docs.select(digest.alias("digest"), F.struct("*").alias("row")).join(live, "digest", "left")
             .select(F.col("row").withField("text", F.when(F.col("live").isNull(), text).otherwise(masked)).alias("row"))
             .select("row.*"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.llm.storage import stored
@@ -15,6 +15,11 @@ ENCODE_CHARS = 1 << 19
 CACHE_SCHEMA = "version string, digest string, n_tokens long"
 
 
+def text_digest() -> Column:
+    """What a text is known by; a null text is an empty one."""
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
 def _encoded(texts: DataFrame, tokenizer_json: str) -> DataFrame:
     """Token counts of (digest, text) rows by the tokenizer that the JSON text describes."""
 
@@ -54,7 +59,7 @@ def token_counts(docs: DataFrame, tokenizer_json: str, cache_path: str) -> DataF
     """
     spark = docs.sparkSession
     version = hashlib.sha256(tokenizer_json.encode()).hexdigest()
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.sha2("text", 256))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", text_digest())
     keys = stored(texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "digests")
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache_path)
     known = spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("version") == version).select("digest")

@@ -15,6 +15,7 @@ from buyerlens.llm.near_copies import near_copies
 from buyerlens.llm.queries import labelled_domains
 from buyerlens.llm.secrets import without_secrets
 from buyerlens.llm.storage import stored
+from buyerlens.llm.token_counts import text_digest
 from buyerlens.llm.toxicity import fit_toxicity, without_toxic
 
 # Shares of good and poor text in the corpus; toxic documents have left it by then.
@@ -28,9 +29,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most of its five-word shingles, and one row of each doc_id."""
-    kept = near_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row of each group that shares most of its five-word shingles: that of the smallest doc_id.
+
+    Rows are told apart by a stored number of their own, so those without a
+    doc_id, or with one that other texts have too, go only if they are copies.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "rows")
+    groups = near_copies(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))).select(
+        F.col("doc_id").alias("number"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
+    kept = (rows.select("number", "row.doc_id").join(groups, "number").groupBy("component_id")
+            .agg(first.alias("first")).select("first.number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,8 +59,13 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Add the rate and the whole number of copies at which each document enters the corpus."""
     domains = labelled_domains(spark.read.parquet(f"{data_dir}/labels.parquet"))
     rates = mixing_rates(docs, domains.where("domain != 'toxic'"), TARGETS)
-    added = rates.select("doc_id", "n_tokens", "rate", "copies").dropDuplicates(["doc_id"])
-    return docs.drop("n_tokens", "rate", "copies").join(added, "doc_id")
+    added = rates.select(F.col("doc_id").alias("id"), "digest", F.struct("n_tokens", "rate", "copies").alias("added")
+                         ).dropDuplicates(["id", "digest"])
+    # In one struct, the documents' columns cannot clash with those that are joined.
+    rows = docs.select("doc_id", text_digest().alias("digest"),
+                       F.struct(*docs.drop("n_tokens", "rate", "copies").columns).alias("row"))
+    return (rows.join(added, F.col("doc_id").eqNullSafe(F.col("id")) & (rows.digest == added.digest))
+            .select("row.*", "added.*"))
 
 
 STAGES = [

@@ -49,10 +49,24 @@ def test_benchmark_hits_and_rates_of_repeated_rows(spark, folder):
     assert {r.doc_id for r in mixing.mixing_rates(docs, labels, {"a": 0.5, "b": 0.5}).collect()} == {None, *range(8), 20}
 
 
-def test_stages_keep_columns_and_one_row_of_each_id(spark, folder):
+def test_stages_keep_columns_and_one_row_of_each_text(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         done = stage(spark, docs, folder)
         assert done.columns == docs.columns, name
         assert all([r[c] for c in CLASHING] == CLASHING for r in done.collect()), name
-    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, folder).collect()) == [*range(8)]
+    kept = [(r.doc_id, r.text is None) for r in corpus_pipeline.run(spark, folder).collect()]
+    assert sorted(kept, key=str) == [*((i, False) for i in range(8)), (None, True)]
+
+
+def test_pipeline_keeps_texts_without_an_id_or_with_a_shared_one(spark, tmp_path):
+    # Invented keys.
+    texts = [f"{prose(i, 60)} token = 9f8e7d6c5b4a3928170{i}" for i in range(9)]
+    rows = [(i // 3 and 7 if i < 6 else None, t) for i, t in enumerate(texts)] + [(None, texts[0]), (None, texts[8])]
+    spark.createDataFrame([(i, t, "s", len(t)) for i, t in rows], "doc_id long, text string, source string, n_chars long"
+                          ).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 0, 1), (7, 0, 0)], "doc_id long, toxic int, quality int"
+                          ).write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = sorted((str(r.doc_id), r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    assert kept == sorted((str(i), f"{t[:t.index('token')]}[secret]") for i, t in rows[:9])
