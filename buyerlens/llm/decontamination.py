@@ -173,18 +173,32 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
     """The documents with every benchmark passage cut out of ``text``; a single blank takes its place.
 
     Passages are those of :func:`benchmark_hits`.  All columns and rows stay,
-    and texts without a passage stay as they are, null included.
+    and texts without a passage stay as they are, null included.  A benchmark of
+    several blocks is searched for in the uncut texts; hits travel with their
+    row, in a last column, to the last block's pass, which cuts them all.
     """
+    columns = len(docs.columns)
 
-    def cut(phrases: Phrases):
+    def cut(phrases: Phrases, last: bool):
         def scan(batches):
             for batch in batches:
                 at = batch.schema.get_field_index("text")
                 for row, to, data, offsets in text_pieces(batch.column(at), SHARD_BYTES):
                     words = find_words(data, offsets, LETTERS_AND_DIGITS)
                     starts, stops, _ = _hits(words, phrases)
-                    hit = _covered(len(words.hashes), starts, stops)
                     part = batch.slice(row, to - row)
+                    known = part.column(columns)
+                    if len(known.flatten()):
+                        edges = known.flatten().to_numpy() + np.repeat(
+                            words.first[:-1], known.value_lengths().to_numpy())
+                        starts, stops = np.concatenate([starts, edges[::2]]), np.concatenate([stops, edges[1::2]])
+                    hit = _covered(len(words.hashes), starts, stops)
+                    if not last:
+                        spans = [np.flatnonzero(np.diff(np.concatenate([[0], hit[a:b], [0]])))
+                                 for a, b in zip(words.first, words.first[1:])]
+                        yield part.set_column(columns, part.schema.field(columns), pa.array(spans, known.type))
+                        continue
+                    part = part.select(range(columns))
                     if hit.any():
                         texts = part.column(at).to_pylist()
                         for i in np.unique(np.searchsorted(words.first, np.flatnonzero(hit), "right") - 1):
@@ -201,7 +215,13 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
 
         return scan
 
-    kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    for phrases in _blocks(benchmark, window):
-        docs = docs.mapInArrow(cut(phrases), kind)
-    return docs
+    blocks = list(_blocks(benchmark, window))
+    if not blocks:
+        return docs
+    # Longer than any other column's name, so that it cannot clash.
+    edges = max(docs.columns, key=len) + "_edges"
+    marked = docs.withColumn(edges, F.array().cast("array<bigint>"))
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in marked.schema.fields]
+    for phrases in blocks[:-1]:
+        marked = marked.mapInArrow(cut(phrases, False), ", ".join(kinds))
+    return marked.mapInArrow(cut(blocks[-1], True), ", ".join(kinds[:-1]))
