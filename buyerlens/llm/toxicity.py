@@ -60,7 +60,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on up to TOXIC_ROWS texts that ``labels`` (doc_id, toxic) confirms and about UNLABELLED_ROWS others.
 
     The share of toxic rows among the labelled ones is the class prior.
-    Without any confirmed text, every score is the lowest.
+    Without any confirmed text, every score is the lowest; with some, but no other
+    text to compare them with, there is nothing to learn from, which is an error.
     """
     rows, toxic = labels.agg(F.count("toxic"), F.count(F.when(F.col("toxic") == 1, 1))).first()
     prior = min(max(toxic / max(rows, 1), 1e-4), 0.9)
@@ -70,7 +71,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     others = word_sets(docs.where(sample_fraction(docs.count(), UNLABELLED_ROWS))).toPandas()["words"]
     sets = [np.frombuffer(v, np.uint32) for v in [*found, *others]]
     positive = np.arange(len(sets)) < len(found)
-    if not positive.any() or positive.all():
+    if len(found) and not len(others):
+        raise ValueError("no unlabelled text was sampled to compare the toxic ones with")
+    if not len(found):
         return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), -20.0, prior)
     words = telling_words(sets, positive.astype(int), 2, WORDS)
     weights, bias = fit_positive_unlabelled(matrix(sets, words), positive, prior)

@@ -15,7 +15,7 @@ _SHIFT = np.uint64(64 - 22)
 def sample_fraction(rows: int, wanted: int) -> Column:
     """True for about ``wanted`` of ``rows`` documents, chosen by a hash of doc_id."""
     share = min(1.0, wanted / max(rows, 1))
-    return F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
+    return F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 62)) < int(share * (1 << 62))
 
 
 def word_sets(docs: DataFrame, *keep: str) -> DataFrame:

@@ -9,8 +9,10 @@ import pytest
 from corpus_rows import documents, near, odd_texts, prose
 
 import corpus_pipeline
+from buyerlens.llm import toxicity
 from buyerlens.llm.mixing import mixing_rates
 from buyerlens.llm.toxicity import fit_positive_unlabelled, fit_toxicity, score_toxicity
+from buyerlens.llm.word_features import sample_fraction
 
 
 def test_positive_unlabelled_learning_finds_hidden_positives():
@@ -39,6 +41,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert score_toxicity(docs, nothing).where("toxicity >= 0.5").count() == 0
 
 
+def test_small_shares_are_sampled_too(spark):
+    rows = spark.range(30_000_000).withColumnRenamed("id", "doc_id")
+    assert 5 < rows.where(sample_fraction(10_000_000_000, 8000)).count() < 60
+
+
+def test_toxic_texts_without_others_are_an_error(spark, monkeypatch):
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "UNLABELLED_ROWS", 0)
+    with pytest.raises(ValueError, match="unlabelled"):
+        fit_toxicity(documents(spark, ["one", "two"]), labels)
+
+
 def test_mixing_reaches_targets(spark):
     texts = [prose(i, 20 + i % 50) + (" red rot rye" if i % 4 == 0 else " blue bay bee") for i in range(400)] + [None, ""]
     labels = spark.createDataFrame([(i, "red" if i % 4 == 0 else "blue") for i in range(0, 400, 2)], "doc_id long, domain string")
