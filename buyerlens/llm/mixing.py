@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.llm.storage import stored
-from buyerlens.llm.token_counts import text_digest
+from buyerlens.llm.storage import shared_path, stored
+from buyerlens.llm.token_counts import content_tokens, text_digest
 from buyerlens.llm.word_features import linear_scores, matrix, telling_words, word_sets
 
 # Labelled texts that the domain classifier is fitted on at most; everything else covers all rows.
@@ -63,7 +63,7 @@ def memberships(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Dat
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], steps: int = 200,
-                 tolerance: float = 1e-3) -> DataFrame:
+                 tolerance: float = 1e-3, tokenizer_json: str | None = None) -> DataFrame:
     """Rates at which to repeat documents so that domains reach their target shares of the tokens.
 
     ``labelled`` (doc_id, domain) teaches a classifier the posterior of every
@@ -75,13 +75,20 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     over all documents in Spark, and only one number per domain returns.  Targets that no mixture of the documents can reach are met as
     closely as the steps allow.
 
+    Tokens are those of the tokenizer that ``tokenizer_json`` describes.  Without
+    one they are words, which says little of texts in scripts without blanks.
+
     ``docs`` needs doc_id and text.  Returns one row per row of ``docs``: doc_id,
     digest (of the text; it tells rows apart that share a doc_id or have none),
-    n_tokens (words), posteriors (one field per domain), rate, and copies (the
+    n_tokens, posteriors (one field per domain), rate, and copies (the
     rate made whole by a hash of doc_id and digest, right on average).
     """
     domains = sorted(targets)
-    rows = stored(memberships(docs, labelled, domains), "memberships")
+    rows = memberships(docs, labelled, domains)
+    if tokenizer_json is not None:
+        counts = content_tokens(docs, tokenizer_json, shared_path(docs.sparkSession, "token-counts"))
+        rows = rows.drop("n_tokens").join(counts, "digest")
+    rows = stored(rows, "memberships")
     p = [F.col("posteriors")[k] for k in range(len(domains))]
     pairs = [(i, j) for i in range(len(domains)) for j in range(i + 1)]
     sums = rows.agg(F.sum("n_tokens"), *(F.sum(F.col("n_tokens") * p[i] * p[j]) for i, j in pairs)).first()

@@ -38,11 +38,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
+def tokenizer_definition() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document by the byte-level vocabulary, starting from an empty cache."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        definition = file.read()
-    counts = token_counts.token_counts(_table(spark, data_dir, "documents"), definition,
+    counts = token_counts.token_counts(_table(spark, data_dir, "documents"), tokenizer_definition(),
                                        shared_path(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
@@ -101,4 +105,5 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate at which each document enters a training mix with set shares of good, poor and toxic text."""
     return mixing.mixing_rates(_table(spark, data_dir, "documents"),
-                               labelled_domains(_table(spark, data_dir, "labels")), DOMAIN_TARGETS).drop("digest")
+                               labelled_domains(_table(spark, data_dir, "labels")), DOMAIN_TARGETS,
+                               tokenizer_json=tokenizer_definition()).drop("digest")

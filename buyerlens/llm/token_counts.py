@@ -43,6 +43,20 @@ def _encoded(texts: DataFrame, tokenizer_json: str) -> DataFrame:
     return texts.select("digest", "text").mapInArrow(encode, "digest string, n_tokens long")
 
 
+def content_tokens(docs: DataFrame, tokenizer_json: str, cache_path: str) -> DataFrame:
+    """Tokens of each distinct text, by digest, encoding only contents that the cache lacks."""
+    spark = docs.sparkSession
+    version = hashlib.sha256(tokenizer_json.encode()).hexdigest()
+    texts = docs.select(text_digest().alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
+    spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache_path)
+    known = spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("version") == version).select("digest")
+    misses = texts.join(known, "digest", "left_anti").dropDuplicates(["digest"])
+    (_encoded(misses, tokenizer_json).select(F.lit(version).alias("version"), "digest", "n_tokens")
+     .write.mode("append").parquet(cache_path))
+    return (spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("version") == version)
+            .groupBy("digest").agg(F.first("n_tokens").alias("n_tokens")))
+
+
 def token_counts(docs: DataFrame, tokenizer_json: str, cache_path: str) -> DataFrame:
     """Count the tokens of every text, encoding only contents that the cache lacks.
 
@@ -57,15 +71,6 @@ def token_counts(docs: DataFrame, tokenizer_json: str, cache_path: str) -> DataF
     is cut or padded.  Returns one row per row of ``docs``: doc_id, n_bytes
     (UTF-8), n_tokens.
     """
-    spark = docs.sparkSession
-    version = hashlib.sha256(tokenizer_json.encode()).hexdigest()
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", text_digest())
-    keys = stored(texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "digests")
-    spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache_path)
-    known = spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("version") == version).select("digest")
-    misses = texts.select("digest", "text").join(known, "digest", "left_anti").dropDuplicates(["digest"])
-    (_encoded(misses, tokenizer_json).select(F.lit(version).alias("version"), "digest", "n_tokens")
-     .write.mode("append").parquet(cache_path))
-    counts = (spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("version") == version)
-              .groupBy("digest").agg(F.first("n_tokens").alias("n_tokens")))
-    return keys.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
+    keys = stored(docs.select("doc_id", text_digest().alias("digest"),
+                              F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes")), "digests")
+    return keys.join(content_tokens(docs, tokenizer_json, cache_path), "digest").select("doc_id", "n_bytes", "n_tokens")

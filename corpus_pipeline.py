@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from buyerlens.llm.decontamination import without_passages
 from buyerlens.llm.mixing import mixing_rates
 from buyerlens.llm.near_copies import near_copies
-from buyerlens.llm.queries import labelled_domains
+from buyerlens.llm.queries import labelled_domains, tokenizer_definition
 from buyerlens.llm.secrets import without_secrets
 from buyerlens.llm.storage import stored
 from buyerlens.llm.token_counts import text_digest
@@ -58,7 +58,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the rate and the whole number of copies at which each document enters the corpus."""
     domains = labelled_domains(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rates = mixing_rates(docs, domains.where("domain != 'toxic'"), TARGETS)
+    rates = mixing_rates(docs, domains.where("domain != 'toxic'"), TARGETS, tokenizer_json=tokenizer_definition())
     added = rates.select(F.col("doc_id").alias("id"), "digest", F.struct("n_tokens", "rate", "copies").alias("added")
                          ).dropDuplicates(["id", "digest"])
     # In one struct, the documents' columns cannot clash with those that are joined.

@@ -11,6 +11,9 @@ from corpus_rows import documents, near, odd_texts, prose
 import corpus_pipeline
 from buyerlens.llm import toxicity
 from buyerlens.llm.mixing import mixing_rates
+from buyerlens.llm.queries import tokenizer_definition
+from buyerlens.llm.storage import shared_path
+from buyerlens.llm.token_counts import token_counts
 from buyerlens.llm.toxicity import fit_positive_unlabelled, fit_toxicity, score_toxicity
 from buyerlens.llm.word_features import sample_fraction
 
@@ -64,6 +67,17 @@ def test_mixing_reaches_targets(spark):
     assert mixing_rates(documents(spark, []), labels, {"red": 1.0, "blue": 1.0}).collect() == []
 
 
+def test_mixing_weighs_scripts_without_blanks_by_their_tokens(spark):
+    pytest.importorskip("tokenizers")
+    texts = ["数据" * (20 + i) if i % 2 else prose(i, 20) for i in range(40)]
+    labels = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(40)], "doc_id long, domain string")
+    docs, definition = documents(spark, texts), tokenizer_definition()
+    rows = mixing_rates(docs, labels, {"a": 0.5, "b": 0.5}, tokenizer_json=definition).collect()
+    counts = token_counts(docs, definition, shared_path(spark, "cache")).collect()
+    assert {r.doc_id: r.n_tokens for r in rows} == {r.doc_id: r.n_tokens for r in counts}
+    assert min(r.n_tokens for r in rows if r.doc_id % 2) > 10
+
+
 def test_pipeline_removes_what_it_should_and_keeps_the_rest(spark, tmp_path):
     chance = random.Random(8)
     # Invented insults, key and benchmark items.
