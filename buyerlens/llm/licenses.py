@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -97,6 +98,13 @@ def _chained(matches: list[tuple[int, int, int]]) -> int:
     return best
 
 
+def _telling(text: str) -> list[tuple[int, int]]:
+    """First word, and word after the last, of the parts of a notice in double braces."""
+    parts = pa.array(re.split(r"\{\{|\}\}", text), pa.string())
+    ends = np.cumsum([n for _, _, w in text_words(parts, LETTERS_AND_DIGITS) for n in np.diff(w.first)]).tolist()
+    return list(zip(ends[::2], ends[1::2]))
+
+
 def license_mentions(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
                      phrases: dict[str, str] = PHRASES) -> DataFrame:
     """Find licence phrases and longer notices in whole texts.
@@ -104,7 +112,8 @@ def license_mentions(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATE
     The words of all notices and phrases form one generalised suffix automaton.
     Streaming a text's words through it gives the longest match that ends at
     each word; maximal matches of LEAST_MATCH words or more are chained per
-    notice, and a notice counts once LEAST_COVERED of its words are covered.
+    notice, and a notice counts once LEAST_COVERED of its words are covered and
+    each part in double braces, which tells it from other licences, lies in a match.
     Words are runs of letters, digits and characters beyond ASCII, A-Z
     lower-cased; one that no notice has resets the automaton.
 
@@ -122,6 +131,7 @@ def license_mentions(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATE
     vocabulary = np.unique(np.concatenate(hashes))
     automaton = SuffixAutomaton([np.searchsorted(vocabulary, h).tolist() for h in hashes])
     sizes = list(map(len, hashes))
+    telling = [_telling(text) for _, text in named]
     shortest = min(sizes)
     # Phrases whose last word is read in a state: those on its path of suffix links.
     complete: list[list[int]] = [[] for _ in automaton.next]
@@ -159,7 +169,8 @@ def license_mentions(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATE
                     places, matches = search(place[at], at - words.first[i])
                     shares = {n: _chained(m) / sizes[n] for n, m in matches.items() if n >= len(phrases)}
                     base = sorted({labels[p] for _, p in places})
-                    found = {labels[n] for n, share in shares.items() if share >= LEAST_COVERED}
+                    found = {labels[n] for n, share in shares.items() if share >= LEAST_COVERED and all(
+                        any(begin <= a and b <= begin + size for _, begin, size in matches[n]) for a, b in telling[n])}
                     score = 1.0 if places else max(shares.values(), default=0.0)
                     out.append((int(words.first[i + 1] - words.first[i]), sorted(p for p, _ in places), base,
                                 sorted(found.union(base)), score))
