@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.llm import (
-    decontamination, licenses, mixing, near_copies, personal_data, repeated_passages, secrets, token_counts, toxicity,
-    vector_copies,
+    decontamination, licenses, mixing, near_copies, personal_data, piece_encoding, repeated_passages, secrets,
+    token_counts, toxicity, vector_copies,
 )
 from buyerlens.llm.spans import span_list
 from buyerlens.llm.storage import shared_path
@@ -107,3 +107,15 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mixing_rates(_table(spark, data_dir, "documents"),
                                labelled_domains(_table(spark, data_dir, "labels")), DOMAIN_TARGETS,
                                tokenizer_json=tokenizer_definition()).drop("digest")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = piece_encoding.encode_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
+    digests = encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                             F.sha2(ids, 256).alias("ids_sha256"), "tokens")
+    return piece_encoding.decode_pieces(digests, model).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

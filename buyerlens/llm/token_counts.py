@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.llm.storage import stored
+from buyerlens.llm.worker import kept
 
 # Text handed to the tokenizer at a time: its results take many times the memory of the text.
 ENCODE_CHARS = 1 << 19
@@ -21,14 +23,24 @@ def text_digest() -> Column:
 
 
 def _encoded(texts: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Token counts of (digest, text) rows by the tokenizer that the JSON text describes."""
+    """Token counts of (digest, text) rows by the tokenizer that the JSON text describes.
 
-    def encode(batches):
+    A worker process keeps one tokenizer without threads of its own: those that
+    are built anew for each task, and their threads, never give memory back.
+    """
+    key = f"tokenizer {hashlib.sha256(tokenizer_json.encode()).hexdigest()}"
+
+    def build():
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        return tokenizer
+
+    def encode(batches):
+        tokenizer = kept(key, build)
         for batch in batches:
             counts, waiting, size = [], [], 0
             for text in batch.column(1):
