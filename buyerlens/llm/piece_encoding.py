@@ -21,7 +21,7 @@ BLANK = "▁"  # how pieces write a blank
 WORD = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
 # Entries that a worker remembers before it starts anew, which bounds its memory.
 MAX_WORDS, MAX_PAIRS, MAX_WORD_CHARS = 500_000, 1_000_000, 100
-SLICE_SIZE = 1 << 22  # bytes or tokens that a task works on at a time, beyond a single longer text
+SLICE_SIZE = 1 << 21  # bytes or tokens that a task works on at a time, beyond a single longer text
 
 codecs.register_error("one for each byte", lambda e: ("�" * (e.end - e.start), e.end))
 
