@@ -53,3 +53,18 @@ def customer_profile(cohort: DataFrame, shoppers: DataFrame, as_of: date | None
     )
     dims = shoppers.select("customerkey", "countryfull", "age")
     return profiled.join(dims, "customerkey", "left").select(*PROFILE_COLUMNS)
+
+
+def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that turn the profiles ``before`` into those ``after``, by customer.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; the other columns hold the
+    new profile and are null after a removal.  Two nulls are equal.
+    """
+    facts = [c for c in PROFILE_COLUMNS if c != "customerkey"]
+    old = before.select("customerkey", F.struct(*facts).alias("old"))
+    new = after.select("customerkey", F.struct(*facts).alias("new"))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+    return (old.join(new, "customerkey", "full").withColumn("change", change).where("change is not null")
+            .select("customerkey", "change", "new.*"))

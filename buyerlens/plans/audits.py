@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import audits as ops
 from buyerlens.operators.dimensions import CLEAN_SHOPPER_COLUMNS, clean_shoppers
+from buyerlens.operators.restatements import restatement_history
 from buyerlens.plans.churn import CLEAN_COUNTRY_CTE
-from buyerlens.plans.common import CLEAN_SALES_CTE, clean_sales, sql_div_round
-from buyerlens.session import output_root
+from buyerlens.plans.common import CLEAN_SALES_CTE, USD_AMOUNT_SQL, clean_sales, sql_div_round, table_folder
 from buyerlens.sources import tables
 from buyerlens.sources.sinks import read_by_order_month, write_by_order_month, write_table
 
@@ -34,7 +34,7 @@ def fx_rate_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     (``sales_rates_filled``), leaving the ingested table untouched.
     """
     filled = ops.fill_rates(clean_sales(spark, data_dir), tables.fx_rates(spark, data_dir))
-    path = f"{(out_dir or output_root(spark)).rstrip('/')}/sales_rates_filled"
+    path = table_folder(spark, data_dir, "sales_rates_filled", out_dir)
     write_by_order_month(filled, path)
     return read_by_order_month(spark, path).select(*FILLED_COLUMNS)
 
@@ -46,11 +46,45 @@ def fx_rate_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shopper_dimension_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the customer dimension with one spelling per country and normalised e-mail."""
-    path = f"{(out_dir or output_root(spark)).rstrip('/')}/shoppers_clean"
+    path = table_folder(spark, data_dir, "shoppers_clean", out_dir)
     write_table(clean_shoppers(tables.shoppers(spark, data_dir)), path)
     return spark.read.parquet(path).select(*CLEAN_SHOPPER_COLUMNS)
 
 
+def revenue_restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late, corrected and rejected lines restated each month's revenue, by the month they loaded in."""
+    return restatement_history(tables.order_lines(spark, data_dir)).orderBy("order_month", "known_month")
+
+
+# Books of every month from the copies loaded by its end, compared with those of the month before.
+REVENUE_RESTATEMENT_HISTORY_SQL = f"""
+WITH months AS (SELECT DISTINCT CAST(date_trunc('month', loaded_at) AS DATE) AS known_month FROM order_lines),
+known AS (
+    SELECT m.known_month, l.*, row_number() OVER (
+        PARTITION BY m.known_month, orderkey, linenumber ORDER BY loaded_at DESC) AS copy_rank
+    FROM months m JOIN order_lines l ON CAST(date_trunc('month', l.loaded_at) AS DATE) <= m.known_month
+),
+books AS (
+    SELECT CAST(date_trunc('month', orderdate) AS DATE) AS order_month, known_month, count(*) AS lines,
+           coalesce(sum({USD_AMOUNT_SQL}), 0) AS revenue
+    FROM known
+    WHERE copy_rank = 1 AND customerkey IS NOT NULL AND orderdate IS NOT NULL
+      AND (exchangerate IS NULL OR exchangerate > 0)
+    GROUP BY ALL
+),
+filled AS (
+    SELECT o.order_month, m.known_month, coalesce(b.lines, 0) AS lines, coalesce(b.revenue, 0) AS revenue
+    FROM (SELECT DISTINCT order_month FROM books) o CROSS JOIN months m
+    LEFT JOIN books b ON b.order_month = o.order_month AND b.known_month = m.known_month
+),
+changes AS (
+    SELECT *, lines - coalesce(lag(lines) OVER w, 0) AS lines_change,
+           revenue - coalesce(lag(revenue) OVER w, 0) AS revenue_change
+    FROM filled WINDOW w AS (PARTITION BY order_month ORDER BY known_month)
+)
+SELECT * FROM changes WHERE lines_change <> 0 OR revenue_change <> 0
+"""
+
 ORPHAN_KEY_AUDIT_SQL = f"""
 WITH {CLEAN_SALES_CTE},
 checks AS (

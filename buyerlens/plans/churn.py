@@ -26,15 +26,15 @@ def churn_status(spark: SparkSession, data_dir: str, as_of: date | None = None)
     return _status(spark, data_dir, as_of)
 
 
-def churn_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_cohort(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Active and churned customers per cohort year, with the share of the cohort."""
-    return ops.churn_by_cohort(_status(spark, data_dir)).orderBy("cohort_year", "customer_status")
+    return ops.churn_by_cohort(_status(spark, data_dir, as_of)).orderBy("cohort_year", "customer_status")
 
 
-def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_country(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Active and churned customers per cleaned customer country."""
     countries = customer_countries(tables.shoppers(spark, data_dir))
-    return ops.churn_by_country(_status(spark, data_dir), countries).orderBy("country", "customer_status")
+    return ops.churn_by_country(_status(spark, data_dir, as_of), countries).orderBy("country", "customer_status")
 
 
 def churn_rate_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:

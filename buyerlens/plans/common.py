@@ -8,9 +8,12 @@ computed with integer arithmetic so both engines round identically.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators.cohorts import cohort_table
+from buyerlens.session import output_root
 from buyerlens.sources import tables
 from buyerlens.sources.ingest import current_lines
 
@@ -19,6 +22,15 @@ SALES_TABLE = "buyerlens.sales.table"
 COHORT_TABLE = "buyerlens.cohort.table"
 
 
+def table_folder(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> str:
+    """Folder of a written table: below ``out_dir``, else below a folder of the extract's own.
+
+    The digest in that folder's name keeps the tables of different extracts apart.
+    """
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{(out_dir or f'{output_root(spark)}/{digest}').rstrip('/')}/{name}"
+
+
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean sales table: the one named by SALES_TABLE, else current lines of ``order_lines`` in ``data_dir``."""
     if stored := spark.conf.get(SALES_TABLE, None):

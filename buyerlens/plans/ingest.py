@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators.cohorts import COHORT_COLUMNS, DAILY_COLUMNS, cohort_table, customer_daily_revenue
-from buyerlens.plans.common import CLEAN_SALES_CTE, COHORT_CTE, clean_sales
-from buyerlens.session import output_root
+from buyerlens.plans.common import CLEAN_SALES_CTE, COHORT_CTE, clean_sales, table_folder
 from buyerlens.sources import tables
 from buyerlens.sources.ingest import CLEAN_COLUMNS, REJECT_COLUMNS, current_lines, rejected_lines
 from buyerlens.sources.sinks import read_by_order_month, write_by_order_month, write_table
 
 
-def _target(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return f"{(out_dir or output_root(spark)).rstrip('/')}/{name}"
-
-
 def sales_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean sales table partitioned by order month and return it.
 
@@ -24,14 +19,14 @@ def sales_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     normalises currency codes and adds exact USD amounts.  The table is
     replaced on every run, so a rerun or a restart never appends.
     """
-    path = _target(spark, out_dir, "sales")
+    path = table_folder(spark, data_dir, "sales", out_dir)
     write_by_order_month(current_lines(tables.order_lines(spark, data_dir)), path)
     return read_by_order_month(spark, path).select(*CLEAN_COLUMNS)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the quarantined current copies with their reason and return them."""
-    path = _target(spark, out_dir, "sales_rejects")
+    path = table_folder(spark, data_dir, "sales_rejects", out_dir)
     write_table(rejected_lines(tables.order_lines(spark, data_dir)), path)
     return spark.read.parquet(path).select(*REJECT_COLUMNS)
 
@@ -44,7 +39,7 @@ def cohort_view_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     current = current_lines(tables.order_lines(spark, data_dir))
     built = cohort_table(current, tables.shoppers(spark, data_dir))
-    path = _target(spark, out_dir, "cohort")
+    path = table_folder(spark, data_dir, "cohort", out_dir)
     write_table(built, path)
     stored = spark.read.parquet(path).select(*COHORT_COLUMNS)
     if table:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import products as ops
+from buyerlens.operators.baskets import bought_together
 from buyerlens.plans.common import CLEAN_SALES_CTE, clean_sales, sql_div_round
 from buyerlens.sources import tables
 
@@ -56,6 +57,31 @@ def category_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         "cohort_year", "categoryname")
 
 
+def frequently_bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` products that most orders hold together with each product, for recommendations in the shop."""
+    return bought_together(clean_sales(spark, data_dir), tables.products(spark, data_dir), k).orderBy(
+        "productkey", "position")
+
+
+FREQUENTLY_BOUGHT_TOGETHER_SQL = f"""
+WITH {CLEAN_SALES_CTE},
+held AS (SELECT DISTINCT orderkey, productkey FROM sales WHERE productkey IN (SELECT productkey FROM products)),
+orders AS (SELECT productkey, count(*) AS n FROM held GROUP BY productkey),
+shared AS (
+    SELECT a.productkey, b.productkey AS other_productkey, count(*) AS shared_orders
+    FROM held a JOIN held b ON a.orderkey = b.orderkey AND a.productkey <> b.productkey
+    GROUP BY ALL
+),
+placed AS (
+    SELECT *, CAST(row_number() OVER (
+        PARTITION BY productkey ORDER BY shared_orders DESC, other_productkey) AS INTEGER) AS position FROM shared
+)
+SELECT p.productkey, p.position, p.other_productkey, p.shared_orders, p.shared_orders / o.n AS confidence,
+       (p.shared_orders / o.n) / (q.n / (SELECT count(DISTINCT orderkey) FROM held)) AS lift
+FROM placed p JOIN orders o ON o.productkey = p.productkey JOIN orders q ON q.productkey = p.other_productkey
+WHERE p.position <= 5
+"""
+
 _LINES_CTE = CLEAN_SALES_CTE + """,
 lines AS (
     SELECT s.orderkey, s.linenumber, s.orderdate, s.productkey, s.quantity, p.categoryname,

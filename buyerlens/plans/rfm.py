@@ -19,35 +19,35 @@ def rfm_metrics(spark: SparkSession, data_dir: str, as_of: date | None = None) -
     return ops.rfm_metrics(cohort(spark, data_dir), as_of)
 
 
-def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    metrics = materialize(ops.rfm_metrics(cohort(spark, data_dir)))
+def _segments(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    metrics = materialize(ops.rfm_metrics(cohort(spark, data_dir), as_of))
     return ops.rfm_segments(ops.rfm_scores(metrics))
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global quintile scores for recency, frequency and monetary value."""
-    return ops.rfm_scores(materialize(ops.rfm_metrics(cohort(spark, data_dir))))
+def rfm_scores(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Global quintile scores for recency, frequency and monetary value as of a day (default: the last order day)."""
+    return ops.rfm_scores(materialize(ops.rfm_metrics(cohort(spark, data_dir), as_of)))
 
 
-def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segments(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Scores, mean score and one of nine named segments per customer."""
-    return _segments(spark, data_dir)
+    return _segments(spark, data_dir, as_of)
 
 
-def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segment_summary(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Size, share, revenue and averages of each RFM segment."""
-    return ops.rfm_summary(_segments(spark, data_dir)).orderBy("total_revenue", "segment", ascending=[False, True])
+    return ops.rfm_summary(_segments(spark, data_dir, as_of)).orderBy("total_revenue", "segment", ascending=[False, True])
 
 
-def rfm_score_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_score_grid(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Customers and revenue per (r, f, m) score combination."""
-    return ops.score_grid(_segments(spark, data_dir)).orderBy("r_score", "f_score", "m_score")
+    return ops.score_grid(_segments(spark, data_dir, as_of)).orderBy("r_score", "f_score", "m_score")
 
 
-def rfm_segment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segment_by_country(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Segment sizes and revenue per cleaned customer country."""
     countries = customer_countries(tables.shoppers(spark, data_dir))
-    return ops.segment_by_country(_segments(spark, data_dir), countries).orderBy("country", "segment")
+    return ops.segment_by_country(_segments(spark, data_dir, as_of), countries).orderBy("country", "segment")
 
 
 def rfm_segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

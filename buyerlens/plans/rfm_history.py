@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators import rfm_history as ops
 from buyerlens.operators.profile import PROFILE_COLUMNS, customer_profile as build_profile
-from buyerlens.plans.common import COHORT_CTE, cohort
+from buyerlens.plans.common import COHORT_CTE, cohort, table_folder
 from buyerlens.plans.rfm import _SEGMENT_CASE
-from buyerlens.session import materialize, output_root
+from buyerlens.session import materialize
 from buyerlens.sources import tables
 
 
@@ -62,7 +62,7 @@ def customer_profile(spark: SparkSession, data_dir: str, out_dir: str | None = N
     range, so a lookup by customer reads one file's row groups.
     """
     profile = build_profile(cohort(spark, data_dir), tables.shoppers(spark, data_dir))
-    path = f"{(out_dir or output_root(spark)).rstrip('/')}/customer_profile"
+    path = table_folder(spark, data_dir, "customer_profile", out_dir)
     profile.repartitionByRange("customerkey").sortWithinPartitions("customerkey") \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*PROFILE_COLUMNS)

@@ -6,6 +6,8 @@ after a stop never appends a second copy of the rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def publish(df: DataFrame, folder: str, name: str) -> None:
+    """Write a new version of a table and let the catalog view ``name`` show it.
+
+    The view changes over only once all files are written, so a reader sees the
+    earlier version or the new one, never a part.  Files of earlier versions stay
+    in ``folder`` for readers that still use them.
+    """
+    spark, path = df.sparkSession, f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+
 def write_by_order_month(lines: DataFrame, path: str, date_col: str = "orderdate",
                          order_cols: tuple[str, ...] = ("orderkey", "linenumber")) -> None:
     """Write sales lines partitioned by ``order_month`` (first day of the order month).

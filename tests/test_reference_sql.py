@@ -215,6 +215,14 @@ CASES = {
         audits.fx_rate_mismatch_audit, audits.FX_RATE_MISMATCH_AUDIT_SQL,
         "orderkey bigint, linenumber int, orderdate date, currencycode string, exchangerate decimal(12,6), "
         "table_rate decimal(12,6), rel_diff double", ()),
+    "revenue_restatement_history": (
+        audits.revenue_restatement_history, audits.REVENUE_RESTATEMENT_HISTORY_SQL,
+        "order_month date, known_month date, lines bigint, revenue decimal(38,6), lines_change bigint, "
+        "revenue_change decimal(38,6)", ()),
+    "frequently_bought_together": (
+        products.frequently_bought_together, products.FREQUENTLY_BOUGHT_TOGETHER_SQL,
+        "productkey bigint, position int, other_productkey bigint, shared_orders bigint, confidence double, "
+        "lift double", ()),
     "shopper_dimension_clean": (
         audits.shopper_dimension_clean, audits.SHOPPER_DIMENSION_CLEAN_SQL,
         "customerkey bigint, givenname string, surname string, age int, countryfull string, country string, "
