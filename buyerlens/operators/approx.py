@@ -19,6 +19,8 @@ from buyerlens.functions.dates import month_start
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / ACCURACY (0.01% of n).
 ACCURACY = 10_000
+# Entries of a stored sketch of customers, as a power of two: 128 kB at most, and a standard error of about 0.8%.
+REACH_ENTRIES = 14
 QUINTILE_CUTS = [0.2, 0.4, 0.6, 0.8]
 
 
@@ -72,3 +74,37 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
         _bucket(freq, f_cuts).alias("f_score"),
         F.when(money.isNull(), F.lit(5)).otherwise(_bucket(money, m_cuts)).cast("int").alias("m_score"),
     )
+
+
+def reach_summaries(lines: DataFrame) -> DataFrame:
+    """One sketch of the buying customers per order month and product category, of bounded size."""
+    return lines.groupBy(month_start(F.col("orderdate")).alias("order_month"), "categoryname").agg(
+        F.theta_sketch_agg("customerkey", REACH_ENTRIES).alias("buyers"))
+
+
+def reach(summaries: DataFrame, one: Column, other: Column, by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct customers of two sets of months and categories, told from their sketches alone.
+
+    ``one`` and ``other`` are conditions on ``order_month`` and ``categoryname`` that
+    pick each set.  Returns, for each group of ``by``: customers of ``one``, those
+    ``shared`` with ``other``, those it alone ``gained`` and those that ``other`` alone has (``lacked``).
+    """
+    sets = summaries.groupBy(*by).agg(*(
+        F.theta_union_agg(F.when(chosen, F.col("buyers")), REACH_ENTRIES).alias(name)
+        for chosen, name in ((one, "one"), (other, "other"))))
+    estimate = F.theta_sketch_estimate
+    return sets.select(*by, estimate("one").alias("customers"),
+                       estimate(F.theta_intersection("one", "other")).alias("shared"),
+                       estimate(F.theta_difference("one", "other")).alias("gained"),
+                       estimate(F.theta_difference("other", "one")).alias("lacked"))
+
+
+def yearly_reach(summaries: DataFrame) -> DataFrame:
+    """Customers of each category and calendar year, those kept from the year before and those lost since."""
+    # A month counts for its own year and as the past of the next one.
+    year = F.year("order_month")
+    spread = summaries.select("*", F.explode(F.array(year, year + 1)).alias("year"))
+    now = F.year("order_month") == F.col("year")
+    found = reach(spread, now, ~now, ("year", "categoryname"))
+    return found.where("customers > 0").select("year", "categoryname", "customers", F.col("shared").alias("kept_customers"),
+                                               F.col("lacked").alias("lost_customers"))

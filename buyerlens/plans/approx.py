@@ -8,8 +8,9 @@ from buyerlens.operators import approx as ops
 from buyerlens.operators.ltv import customer_ltv
 from buyerlens.operators.products import product_lines
 from buyerlens.operators.rfm import rfm_metrics
-from buyerlens.plans.common import clean_sales, cohort
+from buyerlens.plans.common import clean_sales, cohort, table_folder
 from buyerlens.sources import tables
+from buyerlens.sources.sinks import write_table
 
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +32,15 @@ def approx_category_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers and exact revenue per product category."""
     lines = product_lines(clean_sales(spark, data_dir), tables.products(spark, data_dir))
     return ops.category_customers(lines).orderBy("categoryname")
+
+
+def customer_reach_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a sketch of the customers of each month and category, and tell from these who stayed and who left.
+
+    ``operators.approx.reach`` answers for any other months and categories from
+    the same table, without reading sales again.
+    """
+    path = table_folder(spark, data_dir, "customer_reach", out_dir)
+    lines = product_lines(clean_sales(spark, data_dir), tables.products(spark, data_dir))
+    write_table(ops.reach_summaries(lines), path)
+    return ops.yearly_reach(spark.read.parquet(path)).orderBy("year", "categoryname")

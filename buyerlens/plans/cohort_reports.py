@@ -8,6 +8,7 @@ from buyerlens.operators import cohort_reports as ops
 from buyerlens.operators.dimensions import customer_countries
 from buyerlens.plans.churn import CLEAN_COUNTRY_CTE
 from buyerlens.plans.common import COHORT_CTE, cohort
+from buyerlens.session import materialize
 from buyerlens.sources import tables
 
 
@@ -23,7 +24,7 @@ def cohort_revenue_by_order_year(spark: SparkSession, data_dir: str) -> DataFram
 
 def cohort_cumulative_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative revenue per customer of each monthly cohort by months since acquisition."""
-    return ops.cumulative_ltv(cohort(spark, data_dir)).orderBy("cohort_month", "month_offset")
+    return ops.cumulative_ltv(materialize(cohort(spark, data_dir))).orderBy("cohort_month", "month_offset")
 
 
 def repeat_purchase_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

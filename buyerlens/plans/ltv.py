@@ -25,26 +25,25 @@ def ltv_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.ltv_quartiles(_ltv(spark, data_dir))
 
 
-def _tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    ltv = _ltv(spark, data_dir)
-    q1, q3 = ops.quartile_values(ltv)
-    return ops.ltv_tiers(ltv, q1, q3)
+def _tiers(ltv: DataFrame) -> DataFrame:
+    return ops.ltv_tiers(ltv, *ops.quartile_values(ltv))
 
 
 def ltv_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low, Mid or High value label per customer against the LTV quartiles."""
-    return _tiers(spark, data_dir)
+    return _tiers(_ltv(spark, data_dir))
 
 
 def ltv_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, share, size and mean LTV per LTV tier."""
-    return ops.ltv_tier_summary(_tiers(spark, data_dir)).orderBy("total_ltv", ascending=False)
+    return ops.ltv_tier_summary(_tiers(_ltv(spark, data_dir))).orderBy("total_ltv", ascending=False)
 
 
 def ltv_tier_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and LTV of each tier within each cohort year."""
-    years = cohort(spark, data_dir).select("customerkey", "cohort_year").distinct()
-    return ops.ltv_tier_by_cohort(_tiers(spark, data_dir), years).orderBy("cohort_year", "customer_segment")
+    days = materialize(cohort(spark, data_dir).select("customerkey", "cohort_year", "total_net_revenue"))
+    years = days.select("customerkey", "cohort_year").distinct()
+    return ops.ltv_tier_by_cohort(_tiers(materialize(ops.customer_ltv(days))), years).orderBy("cohort_year", "customer_segment")
 
 
 def ltv_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

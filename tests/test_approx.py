@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
+from pyspark.sql import functions as F
 
+from buyerlens.operators import approx as sketches
+from buyerlens.operators.products import product_lines
 from buyerlens.plans import approx, ltv, products, rfm, trends
+from buyerlens.plans.common import clean_sales
+from buyerlens.sources import tables
 from reference_rows import data_dir
 
 
@@ -70,3 +77,30 @@ def test_rfm_scores_monotone_and_tied(spark, folder):
     for s in scores.values():
         sizes[s.f_score] = sizes.get(s.f_score, 0) + 1
     assert set(sizes) <= {1, 2, 3, 4, 5}
+
+
+@pytest.mark.parametrize("entries", [14, 9])
+def test_reach_of_years_and_of_any_months_and_categories(spark, monkeypatch, tmp_path, entries):
+    monkeypatch.setattr(sketches, "REACH_ENTRIES", entries)
+    folder = data_dir("sf0.01")
+    bought = defaultdict(set)
+    lines = product_lines(clean_sales(spark, folder), tables.products(spark, folder))
+    for r in lines.select("orderdate", "categoryname", "customerkey").distinct().collect():
+        bought[r.orderdate.year, r.categoryname].add(r.customerkey)
+    found = {(r.year, r.categoryname): tuple(r)[2:]
+             for r in approx.customer_reach_summaries(spark, folder, str(tmp_path)).collect()}
+    assert found.keys() == bought.keys() and (2020, None) in found
+    for (year, category), now in bought.items():
+        before = bought.get((year - 1, category), set())
+        allowed = 0.05 * len(now | before) if entries == 14 else 0.2 * len(now | before)
+        exact = len(now), len(now & before), len(before - now)
+        assert all(abs(a - b) <= allowed for a, b in zip(found[year, category], exact))
+
+    stored = spark.read.parquet(f"{tmp_path}/customer_reach")
+    categories = sorted(c for _, c in bought if c)[:1] + sorted((c for _, c in bought if c), reverse=True)[:1]
+    one, other = ({k for (y, c), keys in bought.items() if c == category and y >= 2020 for k in keys} for category in categories)
+    since = F.year("order_month") >= 2020
+    row = sketches.reach(stored, since & (F.col("categoryname") == categories[0]),
+                         since & (F.col("categoryname") == categories[1])).first()
+    exact = len(one), len(one & other), len(one - other), len(other - one)
+    assert all(abs(a - b) <= (0.05 if entries == 14 else 0.2) * len(one | other) for a, b in zip(row, exact))
