@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.operators import products as ops
 from buyerlens.operators.baskets import bought_together
+from buyerlens.operators.share_shifts import share_levels
 from buyerlens.plans.common import CLEAN_SALES_CTE, clean_sales, sql_div_round
 from buyerlens.sources import tables
 
@@ -63,6 +64,11 @@ def frequently_bought_together(spark: SparkSession, data_dir: str, k: int = 5) -
         "productkey", "position")
 
 
+def category_share_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each category's share of monthly revenue moved to a new level, lasting shifts told from noise."""
+    return share_levels(_lines(spark, data_dir)).orderBy("categoryname", "level_start")
+
+
 FREQUENTLY_BOUGHT_TOGETHER_SQL = f"""
 WITH {CLEAN_SALES_CTE},
 held AS (SELECT DISTINCT orderkey, productkey FROM sales WHERE productkey IN (SELECT productkey FROM products)),

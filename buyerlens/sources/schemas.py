@@ -88,10 +88,22 @@ FX_RATES = StructType([
     StructField("exchange", RATE),
 ])
 
+RETURNS = StructType([
+    StructField("returnkey", LongType()),
+    StructField("orderkey", LongType()),
+    StructField("linenumber", IntegerType()),
+    StructField("returndate", DateType()),
+    StructField("quantity", IntegerType()),
+    StructField("refundamount", MONEY),
+    StructField("reason", StringType()),
+    StructField("loaded_at", TimestampType()),
+])
+
 SCHEMAS = {
     "order_lines": ORDER_LINES,
     "shoppers": SHOPPERS,
     "products": PRODUCTS,
     "stores": STORES,
     "fx_rates": FX_RATES,
+    "returns": RETURNS,
 }

@@ -34,3 +34,7 @@ def stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fx_rates")
+
+
+def returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "returns")

@@ -11,7 +11,7 @@ import duckdb
 
 # Folder holding sf0.001, sf0.01 and sf0.1 (and a small folder of odd rows).
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-PROJECT_TABLES = ["order_lines", "shoppers", "products", "stores", "fx_rates"]
+PROJECT_TABLES = ["order_lines", "shoppers", "products", "stores", "fx_rates", "returns"]
 
 
 def data_dir(name: str) -> str:

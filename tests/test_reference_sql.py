@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from buyerlens.plans import (
-    audits, churn, cohort_reports, ingest, ltv, products, returning, rfm, rfm_history, sales_mix, trends,
+    audits, churn, cohort_reports, ingest, ltv, products, returning, returns, rfm, rfm_history, sales_mix, trends,
 )
 from reference_rows import assert_same_rows, data_dir
 
@@ -223,6 +223,22 @@ CASES = {
         products.frequently_bought_together, products.FREQUENTLY_BOUGHT_TOGETHER_SQL,
         "productkey bigint, position int, other_productkey bigint, shared_orders bigint, confidence double, "
         "lift double", ()),
+    "net_sales_after_returns": (
+        returns.net_sales_after_returns, returns.NET_SALES_AFTER_RETURNS_SQL,
+        "orderkey bigint, linenumber int, orderdate date, customerkey bigint, productkey bigint, "
+        "usd_amount decimal(38,6), returned_quantity bigint, refund_usd decimal(38,6), net_usd_amount decimal(38,6)", ()),
+    "rejected_returns": (
+        returns.rejected_returns, returns.REJECTED_RETURNS_SQL,
+        "returnkey bigint, orderkey bigint, linenumber int, returndate date, quantity int, "
+        "refundamount decimal(14,6), loaded_at timestamp, quarantine_reason string", ()),
+    "net_revenue_by_category_month": (
+        returns.net_revenue_by_category_month, returns.NET_REVENUE_BY_CATEGORY_MONTH_SQL,
+        "order_month date, categoryname string, gross_revenue decimal(38,6), refunds decimal(38,6), "
+        "net_revenue decimal(38,6), refunded_share double", ()),
+    "refund_reserve": (
+        returns.refund_reserve, returns.REFUND_RESERVE_SQL,
+        "order_month date, gross_revenue decimal(38,6), refunds_so_far decimal(38,6), expected_refunds double, "
+        "reserve double", ()),
     "shopper_dimension_clean": (
         audits.shopper_dimension_clean, audits.SHOPPER_DIMENSION_CLEAN_SQL,
         "customerkey bigint, givenname string, surname string, age int, countryfull string, country string, "
