@@ -29,23 +29,22 @@ def purchase_types(cohort: DataFrame) -> DataFrame:
 
 def new_vs_returning(types: DataFrame) -> DataFrame:
     """Monthly new and returning customers and revenue, rounded half away from zero."""
-    is_new = F.col("customer_type") == NEW
-    rev = F.col("total_net_revenue")
-    zero = F.lit(0).cast(types.schema["total_net_revenue"].dataType)
-    per_customer = types.groupBy("order_month", "customerkey").agg(
-        F.max(is_new.cast("int")).alias("was_new"),
-        F.max((~is_new).cast("int")).alias("was_returning"),
-        F.sum(F.when(is_new, rev).otherwise(zero)).alias("new_rev"),
-        F.sum(F.when(~is_new, rev).otherwise(zero)).alias("ret_rev"),
-        F.sum(rev).alias("rev"),
-    )
-    monthly = per_customer.groupBy(F.col("order_month").alias("month")).agg(
-        F.sum("was_new").cast("bigint").alias("new_customers"),
-        F.sum("was_returning").cast("bigint").alias("returning_customers"),
-        F.count(F.lit(1)).alias("total_customers"),
-        F.sum("new_rev").alias("new_rev"),
-        F.sum("ret_rev").alias("ret_rev"),
-        F.sum("rev").alias("rev"),
+    per_customer = types.groupBy(F.col("order_month").alias("month"), "customerkey").agg(
+        F.max(F.col("customer_type") == NEW).alias("is_new"), F.sum("total_net_revenue").alias("revenue"))
+    return split_report(per_customer.withColumn("customers", F.lit(1)))
+
+
+def split_report(parts: DataFrame) -> DataFrame:
+    """The monthly report from any partial counts: ``month``, ``is_new``, ``customers`` and ``revenue``."""
+    new, revenue = F.col("is_new"), F.col("revenue")
+    zero = F.lit(0).cast(parts.schema["revenue"].dataType)
+    monthly = parts.groupBy("month").agg(
+        F.sum(F.when(new, F.col("customers")).otherwise(0)).cast("bigint").alias("new_customers"),
+        F.sum(F.when(new, 0).otherwise(F.col("customers"))).cast("bigint").alias("returning_customers"),
+        F.sum("customers").cast("bigint").alias("total_customers"),
+        F.sum(F.when(new, revenue).otherwise(zero)).alias("new_rev"),
+        F.sum(F.when(new, zero).otherwise(revenue)).alias("ret_rev"),
+        F.sum("revenue").alias("rev"),
     )
     return monthly.select(
         "month", "new_customers", "returning_customers", "total_customers",
