@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from buyerlens.functions.dates import month_start, months_apart, utc_date
 from buyerlens.functions.money import div_round, ratio
+from buyerlens.session import materialize
 
 USD = DecimalType(38, 6)
 ONLINE_COUNTRY = "Online"
@@ -57,6 +58,18 @@ def channel_of(countryname) -> F.Column:
             .otherwise(F.lit("unknown")))
 
 
+def with_buyers_and_orders(orders: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """Distinct customers, distinct orders and the totals of ``sums`` per group.
+
+    ``orders`` holds sales already reduced to customers' orders and is read
+    twice, once for each distinct count, so that no row is multiplied.
+    """
+    per_order = orders.groupBy(*keys, "orderkey").agg(*(F.sum(c).alias(c) for c in sums))
+    counted = per_order.groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"), *(F.sum(c).alias(c) for c in sums))
+    buyers = orders.select(*keys, "customerkey").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("customers"))
+    return counted.join(buyers, keys)
+
+
 def channel_revenue(lines: DataFrame, stores: DataFrame) -> DataFrame:
     """Customers, orders and USD revenue per (order month, channel).
 
@@ -65,12 +78,11 @@ def channel_revenue(lines: DataFrame, stores: DataFrame) -> DataFrame:
     so a missing match means an unknown store.
     """
     joined = lines.join(stores.select("storekey", "countryname"), "storekey", "left")
-    return joined.groupBy(month_start(F.col("orderdate")).alias("order_month"),
-                          channel_of(F.col("countryname")).alias("channel")).agg(
-        F.count_distinct("customerkey").alias("customers"),
-        F.count_distinct("orderkey").alias("orders"),
-        F.sum("usd_amount").alias("revenue"),
-    )
+    orders = materialize(joined.groupBy(
+        month_start(F.col("orderdate")).alias("order_month"), channel_of(F.col("countryname")).alias("channel"),
+        "customerkey", "orderkey").agg(F.sum("usd_amount").alias("revenue")))
+    return with_buyers_and_orders(orders, ["order_month", "channel"], ["revenue"]).select(
+        "order_month", "channel", "customers", "orders", "revenue")
 
 
 def store_ranking(lines: DataFrame, stores: DataFrame) -> DataFrame:

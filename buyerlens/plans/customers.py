@@ -13,7 +13,8 @@ from buyerlens.operators.cohorts import cohort_table
 from buyerlens.operators.dimensions import clean_shoppers
 from buyerlens.operators.identities import identity_groups
 from buyerlens.operators.profile import customer_profile, profile_changes
-from buyerlens.plans.common import clean_sales, table_folder
+from buyerlens.operators.snapshots import SNAPSHOT_COLUMNS, feature_snapshots
+from buyerlens.plans.common import COHORT_CTE, clean_sales, cohort, table_folder
 from buyerlens.session import materialize
 from buyerlens.sources import tables
 from buyerlens.sources.ingest import current_lines
@@ -70,3 +71,40 @@ def win_back_contacts(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(chosen.join(categories, "customerkey", "left").select(
         "email", "customerkey", "givenname", "segment", "monetary", "days_since_last_purchase", "primary_category"), path)
     return spark.read.parquet(path)
+
+
+def customer_feature_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the training table of churn and value models, one folder per quarter's end.
+
+    A reader that asks for one snapshot opens that folder alone.
+    """
+    path = table_folder(spark, data_dir, "feature_snapshots", out_dir)
+    built = feature_snapshots(cohort(spark, data_dir))
+    write_table(built.repartitionByRange("snapshot", "customerkey"), path, ["snapshot"])
+    return spark.read.schema(built.schema).parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
+CUSTOMER_FEATURE_SNAPSHOTS_SQL = f"""
+WITH {COHORT_CTE},
+ends AS (SELECT max(orderdate) AS last_day, min(orderdate) AS first_day FROM cohort),
+snapshots AS (
+    SELECT last_day(CAST(q + INTERVAL 2 MONTH AS DATE)) AS snapshot, ends.last_day AS latest
+    FROM ends, generate_series(date_trunc('quarter', first_day), CAST(ends.last_day AS TIMESTAMP), INTERVAL 3 MONTH) g(q)
+    WHERE last_day(CAST(q + INTERVAL 2 MONTH AS DATE)) <= ends.last_day
+),
+known AS (
+    SELECT customerkey, snapshot, latest, CAST(snapshot - max(orderdate) AS INTEGER) AS days_since_last_purchase,
+           count(*) AS purchase_days, coalesce(sum(total_net_revenue), 0) AS revenue,
+           coalesce(sum(total_net_revenue) FILTER (orderdate > last_day(CAST(snapshot - INTERVAL 12 MONTH AS DATE))), 0)
+               AS revenue_last_year
+    FROM snapshots JOIN cohort ON orderdate <= snapshot GROUP BY customerkey, snapshot, latest
+),
+later AS (
+    SELECT DISTINCT customerkey, snapshot FROM snapshots JOIN cohort
+    ON orderdate > snapshot AND orderdate <= last_day(CAST(snapshot + INTERVAL 6 MONTH AS DATE))
+)
+SELECT k.customerkey, k.snapshot, days_since_last_purchase, purchase_days, revenue, revenue_last_year,
+       CASE WHEN last_day(CAST(k.snapshot + INTERVAL 6 MONTH AS DATE)) <= latest
+            THEN l.customerkey IS NOT NULL END AS bought_next_6_months
+FROM known k LEFT JOIN later l USING (customerkey, snapshot)
+"""

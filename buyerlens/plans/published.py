@@ -14,9 +14,11 @@ from buyerlens.plans.common import table_folder
 from buyerlens.session import materialize
 from buyerlens.sources import tables
 from buyerlens.sources.ingest import current_lines
-from buyerlens.sources.sinks import publish, write_table
+from buyerlens.sources.sinks import publish, publish_bucketed, write_table
 
 NAME = "cohort_analysis"
+BY_CUSTOMER = "cohort_by_customer"
+ROWS_PER_BUCKET = 4_000_000
 
 
 def customer_reports(cohort: DataFrame, as_of: date | None = None) -> dict[str, tuple[DataFrame, str]]:
@@ -38,6 +40,23 @@ def customer_reports(cohort: DataFrame, as_of: date | None = None) -> dict[str,
     }
 
 
+def cohort_by_customer(spark: SparkSession, data_dir: str, name: str = BY_CUSTOMER, out_dir: str | None = None,
+                       rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Publish the cohort table as ``name``, each customer's days together, and return it.
+
+    Lifetime value, last purchases and RFM figures group by customer.  Over
+    this table they read their rows where they lie instead of shuffling them; set
+    ``buyerlens.cohort.table`` to ``name`` to let all reports do so.  Order lines
+    are at least as many as customer-days, so a bucket holds about
+    ``rows_per_bucket`` rows at most.
+    """
+    lines = tables.order_lines(spark, data_dir)
+    built = cohort_table(current_lines(lines), tables.shoppers(spark, data_dir))
+    publish_bucketed(built, table_folder(spark, data_dir, name, out_dir), name, "customerkey",
+                     ["customerkey", "orderdate"], 1 + lines.count() // rows_per_bucket)
+    return spark.table(name)
+
+
 def named_cohort_reports(spark: SparkSession, data_dir: str, as_of: date | None = None, name: str = NAME,
                          out_dir: str | None = None) -> DataFrame:
     """Publish the cohort table as ``name``, write six reports read from it, and set their totals beside its own.

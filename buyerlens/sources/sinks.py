@@ -33,6 +33,17 @@ def publish(df: DataFrame, folder: str, name: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
 
 
+def publish_bucketed(df: DataFrame, folder: str, name: str, key: str, order_by: list[str], buckets: int) -> None:
+    """Like :func:`publish`, with rows laid out in ``buckets`` files by ``key``, each sorted by ``order_by``.
+
+    Grouping, windows and joins by ``key`` over the view then need no shuffle.
+    """
+    version = uuid.uuid4().hex
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*order_by)
+     .option("path", f"{folder.rstrip('/')}/{version}").saveAsTable(f"{name}_{version}"))
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name}_{version}")
+
+
 def write_by_order_month(lines: DataFrame, path: str, date_col: str = "orderdate",
                          order_cols: tuple[str, ...] = ("orderkey", "linenumber")) -> None:
     """Write sales lines partitioned by ``order_month`` (first day of the order month).

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from buyerlens.plans import (
-    audits, churn, cohort_reports, ingest, ltv, products, returning, returns, rfm, rfm_history, sales_mix, trends,
+    audits, churn, cohort_reports, customers, drivers, ingest, ltv, products, published, returning, returns, rfm,
+    rfm_history, sales_mix, trends,
 )
 from reference_rows import assert_same_rows, data_dir
 
@@ -239,6 +240,26 @@ CASES = {
         returns.refund_reserve, returns.REFUND_RESERVE_SQL,
         "order_month date, gross_revenue decimal(38,6), refunds_so_far decimal(38,6), expected_refunds double, "
         "reserve double", ()),
+    "cohort_by_customer": (
+        published.cohort_by_customer, ingest.COHORT_VIEW_BUILD_SQL,
+        "customerkey bigint, orderdate date, total_net_revenue decimal(38,6), num_orders bigint, "
+        "countryfull string, age int, givenname string, surname string, first_purchase_date date, "
+        "cohort_year int", ()),
+    "customer_feature_snapshots": (
+        customers.customer_feature_snapshots, customers.CUSTOMER_FEATURE_SNAPSHOTS_SQL,
+        "customerkey bigint, snapshot date, days_since_last_purchase int, purchase_days bigint, "
+        "revenue decimal(38,6), revenue_last_year decimal(38,6), bought_next_6_months boolean", ()),
+    "currency_effect_on_revenue": (
+        drivers.currency_effect_on_revenue, drivers.CURRENCY_EFFECT_ON_REVENUE_SQL,
+        "order_month date, currencycode string, usd_revenue decimal(38,6), base_rate decimal(12,6), "
+        "constant_revenue decimal(38,6), currency_effect decimal(38,6)", ()),
+    "spend_per_customer_drivers": (
+        drivers.spend_per_customer_drivers, drivers.SPEND_PER_CUSTOMER_DRIVERS_SQL,
+        "year_end date, customers bigint, revenue_per_customer double, orders_per_customer double, "
+        "units_per_order double, revenue_per_unit double, change double, orders_effect double, "
+        "units_effect double, price_effect double",
+        ("revenue_per_customer", "orders_per_customer", "units_per_order", "revenue_per_unit", "change",
+         "orders_effect", "units_effect", "price_effect")),
     "shopper_dimension_clean": (
         audits.shopper_dimension_clean, audits.SHOPPER_DIMENSION_CLEAN_SQL,
         "customerkey bigint, givenname string, surname string, age int, countryfull string, country string, "
