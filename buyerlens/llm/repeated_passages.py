@@ -144,47 +144,71 @@ def _context_rows(rows: list) -> pa.RecordBatch:
                                       ["lead", "doc_id", "at", "start", "context", "stop"])
 
 
-def _later_strings(length: int):
-    """Parts of contexts whose strings of ``length`` bytes came before in the sorted partition."""
+def _strings(batch: pa.RecordBatch, length: int, rolling: _Rolling):
+    """Strings of ``length`` bytes in a batch of contexts, in runs of about a megabyte: hashes, rows and offsets."""
+    context = batch.column("context")
+    _, places, content = context.buffers()
+    offsets = np.frombuffer(places, np.int32)[context.offset:][:batch.num_rows + 1].astype(np.int64)
+    data, row = np.frombuffer(content, np.uint8), 0
+    while row < batch.num_rows:
+        to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, "right")) - 1)
+        edge = offsets[row:to + 1] - offsets[row]
+        count = np.diff(edge) - length + 1
+        of = np.repeat(np.arange(to - row), count)
+        step = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+        yield rolling.hashes(data[offsets[row]:offsets[to]], length)[edge[of] + step], of + row, step
+        row = to
+
+
+def _found(doc_id, start, stop, string=None) -> pa.RecordBatch:
+    string = pa.nulls(len(doc_id), pa.int64()) if string is None else pa.array(string.view(np.int64))
+    return pa.RecordBatch.from_arrays([pa.array(doc_id), pa.array(start), pa.array(stop), string],
+                                      ["doc_id", "start", "stop", "string"])
+
+
+def _compare_buckets(length: int, bucket_strings: int):
+    """Find strings that came before in a bucket of sorted contexts, and those to compare across its boundaries.
+
+    A bucket is a partition, or a part of one with about ``bucket_strings``
+    different strings of one lead.  Repeats in it come as spans.  Only its first and its last lead can also lie in other
+    buckets; their strings come once per bucket, with their hash in ``string``.
+    """
 
     def compare(batches):
-        rolling, lead, seen = _Rolling(), None, np.zeros(0, np.uint64)
+        rolling, none = _Rolling(), np.zeros(0, np.uint64)
+        # Leads are numbered as they come; that of number ``shared`` may have begun in an earlier bucket.
+        lead, number, shared, seen, firsts = None, 0, 1, none, []
         for batch in batches:
             if not batch.num_rows:
                 continue
-            _, places, content = batch.column("context").buffers()
-            offsets = np.frombuffer(places, np.int32)[batch.column("context").offset:][:batch.num_rows + 1]
-            data = np.frombuffer(content, np.uint8)
             leads = batch.column("lead").to_pylist()
-            group = np.cumsum([a != b for a, b in zip(leads, [lead, *leads])])
+            numbers = number + np.cumsum([a != b for a, b in zip(leads, [lead, *leads])])
             docs, starts = batch.column("doc_id").to_numpy(), batch.column("start").to_numpy()
-            found, row = [], 0
-            while row < batch.num_rows:
-                to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, "right")) - 1)
-                part = data[offsets[row]:offsets[to]]
-                edge = offsets[row:to + 1].astype(np.int64) - offsets[row]
-                count = np.diff(edge) - length + 1
-                of = np.repeat(np.arange(to - row), count)
-                step = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
-                hashes = rolling.hashes(part, length)[edge[of] + step]
-                _, back = np.unique(hashes, return_index=True)
+            for hashes, row, step in _strings(batch, length, rolling):
+                group, doc, start = numbers[row], docs[row], starts[row] + step
                 later = np.ones(len(hashes), bool)
-                later[back] = False
+                later[np.unique(hashes, return_index=True)[1]] = False
                 if len(seen):
-                    same = group[row + of] == group[row]
+                    same = group == number
                     later[same] |= np.isin(hashes[same], seen)
-                final = group[row + of] == group[to - 1]
-                seen = (np.union1d(seen, hashes[final]) if group[to - 1] == group[row] and (row or leads[0] == lead)
-                        else np.unique(hashes[final]))
                 begins, ends = later.copy(), later.copy()
-                begins[1:] &= ~(later[:-1] & (of[1:] == of[:-1]))
-                ends[:-1] &= ~(later[1:] & (of[1:] == of[:-1]))
-                a, b = np.flatnonzero(begins), np.flatnonzero(ends)
-                found.append((docs[row + of[a]], starts[row + of[a]] + step[a], starts[row + of[a]] + step[b] + length))
-                row = to
-                lead = leads[to - 1]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
-                                             ["doc_id", "start", "stop"])
+                begins[1:] &= ~(later[:-1] & (row[1:] == row[:-1]))
+                ends[:-1] &= ~(later[1:] & (row[1:] == row[:-1]))
+                yield _found(doc[begins], start[begins], start[ends] + length)
+                if group[0] == shared:
+                    new = ~later & (group == shared)
+                    yield _found(doc[new], start[new], start[new] + length, hashes[new])
+                if group[-1] != number:
+                    number, seen, firsts = int(group[-1]), none, []
+                new = ~later & (group == number)
+                seen = np.union1d(seen, hashes[new])
+                if number != shared:
+                    firsts.append((doc[new], start[new], start[new] + length, hashes[new]))
+                if len(seen) > bucket_strings:
+                    yield from (_found(*part) for part in firsts)
+                    shared, seen, firsts = number, none, []
+            lead = leads[-1]
+        yield from (_found(*part) for part in firsts)
 
     return compare
 
@@ -214,25 +238,38 @@ def _without(texts: DataFrame) -> DataFrame:
         cut, "doc_id long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
+def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Texts by doc_id, those without one numbered above all others; also returns the largest doc_id."""
+    largest = docs.agg(F.max("doc_id")).first()[0]
+    largest = -1 if largest is None else largest
+    text = F.coalesce("text", F.lit("")).alias("text")
+    number = (F.monotonically_increasing_id() + F.lit(largest + 1)).alias("doc_id")
+    unnamed = stored(docs.where("doc_id is null").select(number, text), "unnamed")
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), text).unionByName(unnamed), largest
+
+
+def repeated_passages(docs: DataFrame, length: int = 100, bucket_strings: int = 4_000_000) -> DataFrame:
     """Find the bytes of each text that lie in a string of ``length`` bytes occurring earlier in the corpus.
 
     Earlier means in a document with a smaller doc_id, or at an earlier start of
     the same one; overlaps count, and no match crosses documents.  Suffixes are
     sampled by content, so that equal strings sample equal suffixes, about one
     in 35 bytes.  Those whose lead occurs once are dropped.  The rest are
-    range-partitioned by their leading bytes at splitters that Spark samples,
-    sorted within each partition and compared over the strings around them;
-    equal leads never lie in two partitions.
+    range-partitioned at splitters that Spark samples, by their leading bytes and
+    then by place, so a lead that very many texts share fills several buckets.
+    Each bucket is sorted and compared over the strings around its suffixes;
+    then strings of leads at its boundaries are compared with other buckets'.
+    ``bucket_strings`` bounds what a task keeps in memory.
 
     ``docs`` needs doc_id and text; null counts as empty.  Rows without doc_id
-    are left out, and repeated rows of one doc_id count as one document.
-    Returns a row per row that counts: doc_id, n_bytes, n_removed, n_spans (maximal removed
+    count as documents of their own after all others, and repeated rows of one
+    doc_id count as one document.
+    Returns a row per row: doc_id, n_bytes, n_removed, n_spans (maximal removed
     runs) and kept_sha256 (of the remaining bytes, concatenated).
     """
     if not LEAD_BYTES < length <= LEAD_BYTES + 255:
         raise ValueError(f"length must be {LEAD_BYTES + 1} to {LEAD_BYTES + 255} bytes")
-    texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts, largest = _numbered(docs)
     digests = stored(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
                                   F.sha2("text", 256).alias("digest")), "digests")
     original = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
@@ -244,13 +281,19 @@ def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     marked = stored(texts.join(again, "doc_id").dropDuplicates(["doc_id"]), "marked")
     contexts = stored(_contexts(marked.withColumn("text", F.col("text").cast("binary")), length), "contexts")
     ordered = (contexts.where("lead is not null").select("lead", "doc_id", "at", "start", "context")
-               .repartitionByRange("lead").sortWithinPartitions("lead", "doc_id", "at"))
-    spans = (ordered.mapInArrow(_later_strings(length), "doc_id long, start long, stop long")
+               .repartitionByRange("lead", "doc_id", "at").sortWithinPartitions("lead", "doc_id", "at"))
+    found = stored(ordered.mapInArrow(_compare_buckets(length, bucket_strings),
+                                      "doc_id long, start long, stop long, string long"), "found")
+    # A string comes once per bucket here, so no window holds more rows than there are buckets.
+    place = F.struct("doc_id", "start")
+    across = (found.where("string is not null").withColumn("first", F.min(place).over(Window.partitionBy("string")))
+              .where(place > F.col("first")))
+    spans = (found.where("string is null").drop("string").unionByName(across.drop("string", "first"))
              .unionByName(contexts.where("lead is null").select("doc_id", "start", "stop"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     cut = _without(marked.select("doc_id", F.col("text").cast("binary").alias("text")).join(spans, "doc_id"))
     return same.join(cut, "doc_id", "left").select(
-        "doc_id", "n_bytes",
+        F.when(F.col("doc_id") <= largest, F.col("doc_id")).alias("doc_id"), "n_bytes",
         F.when(F.col("copy"), F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(F.col("copy"), 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
         F.when(F.col("copy"), F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "digest"))
