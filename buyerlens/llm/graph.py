@@ -49,8 +49,17 @@ def block_pairs(members: DataFrame, key: str, node: str, share: Column) -> DataF
     a group of its own, so a task holds about two blocks at most.  Adds
     the columns ``block``, ``left`` and ``right``.
     """
-    sizes = members.groupBy(key).agg(F.ceil(F.sum(share)).cast("int").alias("blocks"))
-    dealt = members.join(sizes, key).withColumn("block", F.pmod(F.xxhash64(node), F.col("blocks")).cast("int"))
+    return dealt_blocks(members.join(block_counts(members, key, share).drop("rows"), key), node)
+
+
+def block_counts(members: DataFrame, key: str, share: Column) -> DataFrame:
+    """The number of rows and of blocks of each group."""
+    return members.groupBy(key).agg(F.count("*").alias("rows"), F.ceil(F.sum(share)).cast("int").alias("blocks"))
+
+
+def dealt_blocks(members: DataFrame, node: str) -> DataFrame:
+    """Deal members that know the number of ``blocks`` of their group, as :func:`block_pairs` does."""
+    dealt = members.withColumn("block", F.pmod(F.xxhash64(node), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return (dealt.withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
             .drop("other", "blocks"))
