@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerlens.functions.crowds import attach
 from buyerlens.llm.storage import stored
 from buyerlens.llm.words import PIECE_BYTES, mixed, text_pieces
 
@@ -272,8 +273,9 @@ def repeated_passages(docs: DataFrame, length: int = 100, bucket_strings: int =
     texts, largest = _numbered(docs)
     digests = stored(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
                                   F.sha2("text", 256).alias("digest")), "digests")
-    original = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    same = digests.join(original, "digest").withColumn("copy", F.expr(f"doc_id != first and n_bytes >= {length}"))
+    originals = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")), "originals")
+    same = (attach(digests, originals, "digest", digests.count())
+            .withColumn("copy", F.expr(f"doc_id != first and n_bytes >= {length}")))
 
     again = (_suffixes(texts, length).withColumn("n", F.sum("weight").over(Window.partitionBy("lead"))).where("n > 1")
              .groupBy("doc_id").agg(F.array_distinct(F.collect_list("place")).alias("places")))
