@@ -81,8 +81,9 @@ def test_jobs_take_reference_dates(spark):
 
 
 def test_a_cluster_needs_shared_folders():
+    settings = {"spark.sql.warehouse.dir": "hdfs://store/warehouse/"}
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None),
-                              conf=SimpleNamespace(get=lambda key, default=None: default))
-    for folder in (session.checkpoint_dir, session.output_root):
-        with pytest.raises(ValueError, match="all executors share"):
-            folder(cluster)
+                              conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)))
+    with pytest.raises(ValueError, match="all executors share"):
+        session.checkpoint_dir(cluster)
+    assert session.output_root(cluster) == "hdfs://store/warehouse/buyerlens"
