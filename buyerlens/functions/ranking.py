@@ -20,9 +20,8 @@ boundary keys: a narrow projection with no shuffle at all.
 
 The ordering key is a struct of non-null fields that is unique per row
 (callers append a unique tie-breaker such as the customer key), so the order
-is total and every rank names exactly one row.  Group columns, when given,
-lead the key, which turns per-group ranks into global ranks with a per-group
-offset.
+is total and every rank names exactly one row.  Within groups, split points lie
+close around the wanted ranks of each group.
 """
 
 from __future__ import annotations
@@ -34,11 +33,12 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 DEFAULT_ROWS_PER_BLOCK = 1_000_000
 MAX_BLOCKS = 1024
 SAMPLE_ROWS_PER_BLOCK = 64
+SAMPLE_ROWS_PER_GROUP = 2000
 
 _KEY = "_order_key"
 _BLOCK = "_block"
@@ -148,52 +148,112 @@ def bucket_starts(n: int, k: int) -> list[int]:
     return starts
 
 
+def _bucket(key: Column, bounds: Sequence[Column], before: int = 1) -> Column:
+    """``before`` plus the number of ``bounds``, ascending with nulls last, at or below ``key`` (binary search)."""
+    if not bounds:
+        return F.lit(before)
+    mid = len(bounds) // 2
+    return F.when(key >= bounds[mid], _bucket(key, bounds[mid + 1:], before + mid + 1)).otherwise(
+        _bucket(key, bounds[:mid], before))
+
+
 def add_ntile(df: DataFrame, k: int, order_by: Sequence[Column], name: str,
               group_by: Sequence[str] = (), rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Append ``name`` = NTILE(k) over ``order_by`` (within ``group_by`` groups), exactly.
 
     ``order_by`` parts must be non-null and, together with the group columns,
-    unique per row.  The groups are counted on the driver, so their number
-    must be small (for example, quarter ends); the rows are never collected.
+    unique per row.
     """
-    key = order_key(*[F.col(g) for g in group_by], *order_by)
-    keyed = df.withColumn(_KEY, key)
     if group_by:
-        groups = [(tuple(r[:-1]), r[-1]) for r in
-                  keyed.groupBy(*group_by).count().orderBy(*group_by).collect()]
-    else:
-        groups = [((), keyed.count())]
-
-    targets: dict[tuple, list[int]] = {}
-    offset = 0
-    for group, size in groups:
-        targets[group] = [offset + s for s in bucket_starts(size, k)]
-        offset += size
-    all_ranks = [r for rs in targets.values() for r in rs]
-    stats = order_statistics(keyed, F.col(_KEY), all_ranks, total=offset, rows_per_block=rows_per_block)
+        return add_group_ntiles(df, k, {name: order_by}, group_by, rows_per_block)
+    keyed = df.withColumn(_KEY, order_key(*order_by))
+    n = keyed.count()
+    starts = bucket_starts(n, k)
+    stats = order_statistics(keyed, F.col(_KEY), starts, total=n, rows_per_block=rows_per_block)
     schema = keyed.schema[_KEY].dataType
+    bounds = [_struct_literal(stats[r], schema) for r in starts]
+    return keyed.withColumn(name, _bucket(F.col(_KEY), bounds).cast("int")).drop(_KEY)
+
+
+def _with_bounds(df: DataFrame, group_by: list[str], bounds: dict, width: int, schema: StructType, prefix: str) -> DataFrame:
+    """Join each row with its group's keys in ``bounds``, as ``width`` columns; there is one small row per group."""
+    rows = [(*g, *keys, *[None] * (width - len(keys))) for g, keys in bounds.items()]
+    table = df.sparkSession.createDataFrame(rows, StructType(
+        [*[df.schema[g] for g in group_by], *[StructField(f"{prefix}{j}", schema) for j in range(width)]]))
+    return df.join(F.broadcast(table), group_by, "left")
+
+
+def _points_around(sample: list[tuple], size: int, ranks: list[int]) -> list[tuple]:
+    """Sampled keys just below and above the likely places of ``ranks`` among ``size`` rows."""
+    n, places = len(sample), set()
+    for rank in ranks:
+        share = rank / size
+        margin = 3 * math.sqrt(n * share * (1 - share)) + 2
+        places |= {math.floor(share * n - margin), math.ceil(share * n + margin)}
+    return [sample[p] for p in sorted(places) if 0 <= p < n]
 
-    def bucket_from(bounds: list[Column]) -> Column:
-        total = F.lit(1)
-        for b in bounds:
-            total = total + F.coalesce((F.col(_KEY) >= b).cast("int"), F.lit(0))
-        return total
-
-    if not group_by:
-        bounds = [_struct_literal(stats[r], schema) for r in targets[()]]
-        return keyed.withColumn(name, bucket_from(bounds).cast("int")).drop(_KEY)
-
-    bound_cols = [f"_bound{j}" for j in range(2, k + 1)]
-    rows = []
-    for group, ranks in targets.items():
-        values = [stats[r] for r in ranks] + [None] * (k - 1 - len(ranks))
-        rows.append((*group, *values))
-    group_fields = [keyed.schema[g] for g in group_by]
-    bounds_df = df.sparkSession.createDataFrame(
-        rows, StructType([*group_fields, *[StructField(c, schema) for c in bound_cols]]))
-    # One row per group: its size is bounded by the collected group count.
-    joined = keyed.join(F.broadcast(bounds_df), list(group_by), "left")
-    return joined.withColumn(name, bucket_from([F.col(c) for c in bound_cols]).cast("int")).drop(_KEY, *bound_cols)
+
+def _group_order_statistics(keyed: DataFrame, group_by: list[str], sizes: dict, ranks: dict, rows_per_block: int,
+                            seed: int = 17) -> dict:
+    """Keys at the wanted ``ranks`` of each group, in their order.
+
+    Split points lie close around each wanted rank, so only a small part of the
+    rows is sorted.  A rank outside its narrow block is found in the next one.
+    """
+    schema, total = keyed.schema[_KEY].dataType, sum(sizes.values())
+    points: dict = {g: [] for g in sizes}
+    if total > rows_per_block:
+        samples: dict = {g: [] for g in sizes}
+        fraction = min(1.0, len(sizes) * SAMPLE_ROWS_PER_GROUP / total)
+        for *g, key in keyed.sample(False, fraction, seed).orderBy(_KEY).collect():
+            samples[tuple(g)].append(tuple(key))
+        points = {g: _points_around(samples[g], sizes[g], ranks[g]) for g in sizes}
+    width = max(map(len, points.values()))
+    blocked = _with_bounds(keyed, group_by, points, width, schema, "_point").select(
+        *group_by, _KEY, _bucket(F.col(_KEY), [F.col(f"_point{j}") for j in range(width)]).alias(_BLOCK))
+    counts: dict = {g: {} for g in sizes}
+    for *g, block, n in blocked.groupBy(*group_by, _BLOCK).count().collect():
+        counts[tuple(g)][block] = n
+    wanted = []
+    for g, of_group in ranks.items():
+        offset, pending = 0, list(of_group)
+        for block in sorted(counts[g]):
+            while pending and pending[0] <= offset + counts[g][block]:
+                wanted.append((*g, block, pending.pop(0) - offset))
+            offset += counts[g][block]
+    places = keyed.sparkSession.createDataFrame(
+        wanted, StructType([*[keyed.schema[g] for g in group_by], blocked.schema[_BLOCK], StructField(_LOCAL, IntegerType())]))
+    window = Window.partitionBy(*group_by, _BLOCK).orderBy(*[F.col(f"{_KEY}.{f}") for f in schema.names])
+    rows = (blocked.join(F.broadcast(places.select(*group_by, _BLOCK).distinct()), [*group_by, _BLOCK], "left_semi")
+            .withColumn(_LOCAL, F.row_number().over(window))
+            .join(F.broadcast(places), [*group_by, _BLOCK, _LOCAL])
+            .select(*group_by, _BLOCK, _LOCAL, _KEY).collect())
+    found: dict = {g: [] for g in sizes}
+    for *g, _, _, key in sorted(rows, key=lambda row: (row[_BLOCK], row[_LOCAL])):
+        found[tuple(g)].append(tuple(key))
+    return found
+
+
+def add_group_ntiles(df: DataFrame, k: int, orders: dict[str, Sequence[Column]], group_by: Sequence[str],
+                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Append NTILE(k) within ``group_by`` groups for every name and its order in ``orders``, exactly.
+
+    The parts of an order must be non-null and unique per row of a group.  The groups are counted on the driver, so their number must be small
+    (for example, quarter ends); the rows are never collected.
+    """
+    group_by = list(group_by)
+    sizes = {tuple(r[:-1]): r[-1] for r in df.groupBy(*group_by).count().collect()}
+    if not sizes:
+        return df.withColumns({name: F.lit(None).cast("int") for name in orders})
+    ranks = {g: bucket_starts(n, k) for g, n in sizes.items()}
+    out = df
+    for i, (name, order_by) in enumerate(orders.items()):
+        keyed = df.select(*group_by, order_key(*order_by).alias(_KEY))
+        bounds = _group_order_statistics(keyed, group_by, sizes, ranks, rows_per_block)
+        out = _with_bounds(out, group_by, bounds, k - 1, keyed.schema[_KEY].dataType, f"_bound{i}_")
+        columns = [f"_bound{i}_{j}" for j in range(k - 1)]
+        out = out.withColumn(name, _bucket(order_key(*order_by), [F.col(c) for c in columns]).cast("int")).drop(*columns)
+    return out
 
 
 def percentile_cont(df: DataFrame, value: str, probs: Sequence[float], tiebreak: str,

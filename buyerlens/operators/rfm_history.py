@@ -4,9 +4,9 @@ A snapshot at date ``s`` scores every customer with a purchase on or before
 ``s`` using only those purchases, with ``s`` as the recency anchor.  All
 snapshots are computed in one pass: each purchase day is assigned to the
 first snapshot on or after it, increments are aggregated per
-(customer, snapshot), and running totals per customer carry them forward.  A
-customer's window therefore holds one row per snapshot, never their
-purchases.  Quintiles are exact per snapshot via the grouped order
+(customer, snapshot), and running totals per customer hold until the next
+increment.  A customer's window therefore holds at most one row per snapshot,
+never their purchases.  Quintiles are exact per snapshot via the grouped order
 statistics of :mod:`buyerlens.functions.ranking`.
 """
 
@@ -50,21 +50,18 @@ def snapshot_metrics(cohort: DataFrame, snapshots: list[date], quarterly: bool =
                       F.max("orderdate").alias("last_day"),
                       F.count(F.lit(1)).alias("days"),
                       F.sum("total_net_revenue").alias("revenue")))
-    firsts = increments.groupBy("customerkey").agg(F.min("as_of").alias("first_as_of"))
+    # One row per snapshot with purchases for each customer; it holds until the next one.
+    by_date = Window.partitionBy("customerkey").orderBy("as_of")
+    upto = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    states = increments.select(
+        "customerkey", F.col("as_of").alias("since"), F.lead("as_of").over(by_date).alias("until"),
+        F.max("last_day").over(upto).alias("last_purchase_date"),
+        F.sum("days").over(upto).alias("frequency"), F.sum("revenue").over(upto).alias("monetary"))
     all_snaps = F.array(*[F.lit(s).cast("date") for s in snaps])
-    grid = firsts.select("customerkey", F.explode(
-        F.filter(all_snaps, lambda s: s >= F.col("first_as_of"))).alias("as_of"))
-    # One row per snapshot for each customer.
-    upto = Window.partitionBy("customerkey").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
-    filled = grid.join(increments, ["customerkey", "as_of"], "left")
-    last = F.max("last_day").over(upto)
-    return filled.select(
-        "as_of", "customerkey",
-        last.alias("last_purchase_date"),
-        F.datediff(F.col("as_of"), last).alias("days_since_last_purchase"),
-        F.coalesce(F.sum("days").over(upto), F.lit(0)).cast("bigint").alias("frequency"),
-        F.sum("revenue").over(upto).alias("monetary"),
-    )
+    held = F.filter(all_snaps, lambda s: (s >= F.col("since")) & (F.col("until").isNull() | (s < F.col("until"))))
+    return states.withColumn("as_of", F.explode(held)).select(
+        "as_of", "customerkey", "last_purchase_date",
+        F.datediff("as_of", "last_purchase_date").alias("days_since_last_purchase"), "frequency", "monetary")
 
 
 def snapshot_segments(cohort: DataFrame, snapshots: list[date], quarterly: bool = False,

@@ -86,3 +86,13 @@ def test_percentile_cont_exact(spark, n):
 def test_quartiles_of_one_to_four(spark):
     df = spark.createDataFrame([(i, Decimal(i)) for i in range(1, 5)], "customerkey bigint, v decimal(18,6)")
     assert ranking.percentile_cont(df, "v", [0.25, 0.75], tiebreak="customerkey") == [Decimal("1.75"), Decimal("3.25")]
+
+
+def test_few_rows_are_sorted_to_find_bounds_within_groups():
+    """Blocks around the wanted ranks hold a small part of a large group's rows."""
+    size, ranks = 1_000_000, ranking.bucket_starts(1_000_000, 5)
+    sample = [(i,) for i in range(0, size, 500)]
+    points = [p for p, in ranking._points_around(sample, size, ranks)]
+    blocks = list(zip(points[::2], points[1::2]))
+    assert all(low < rank <= high for rank, (low, high) in zip(ranks, blocks, strict=True))
+    assert sum(high - low for low, high in blocks) < 0.3 * size
