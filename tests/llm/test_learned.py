@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -10,12 +11,12 @@ from corpus_rows import documents, near, odd_texts, prose
 
 import corpus_pipeline
 from buyerlens.llm import toxicity
-from buyerlens.llm.mixing import mixing_rates
+from buyerlens.llm.mixing import fit_domains, mixing_rates
 from buyerlens.llm.queries import tokenizer_definition
 from buyerlens.llm.storage import shared_path
 from buyerlens.llm.token_counts import token_counts
 from buyerlens.llm.toxicity import fit_positive_unlabelled, fit_toxicity, score_toxicity
-from buyerlens.llm.word_features import sample_fraction
+from buyerlens.llm.word_features import matrix, sample_fraction, telling_words
 
 
 def test_positive_unlabelled_learning_finds_hidden_positives():
@@ -27,6 +28,22 @@ def test_positive_unlabelled_learning_finds_hidden_positives():
     assert np.mean((x @ weights + bias > 0)[1000:] == truth[1000:]) > 0.96
 
 
+def test_learning_takes_little_memory_beside_the_sample():
+    chance = np.random.default_rng(2)
+    sets = [np.unique(chance.integers(0, 2000, 30)).astype(np.uint32) for _ in range(4000)]
+    group, words = np.arange(4000) % 2, np.arange(1000, dtype=np.uint32)
+    tracemalloc.start()
+    try:
+        telling_words(sets, group, 2, 1000)
+        x = matrix(sets, words)
+        fit_positive_unlabelled(x, group == 1, 0.2, steps=3)
+        fit_domains(x, group, 2, steps=3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < x.size * 4  # less than all entries in single precision
+
+
 def test_toxicity_on_held_out_texts(spark):
     chance = random.Random(3)
     toxic = [i % 6 == 0 for i in range(600)]
